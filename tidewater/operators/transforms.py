@@ -68,8 +68,7 @@ def redistribute(df: DataFrame, mode: str, n: int = 4, seed: int = 17) -> DataFr
         out = df.coalesce(n)
     elif mode == "copy_to_all":
         copies = df.withColumn("part_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        return copies.repartitionById(n, F.col("part_id")).withColumn(
-            "part_id", F.col("part_id").cast("int"))
+        return copies.repartitionById(n, F.col("part_id"))
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return out.withColumn("part_id", F.spark_partition_id())
@@ -88,7 +87,7 @@ def _deal(df: DataFrame, n: int) -> DataFrame:
     offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(
         Window.unboundedPreceding, -1))).alias("_off"))
     placed = tagged.join(F.broadcast(offsets), "_p").withColumn(
-        "_target", F.pmod(F.coalesce(F.col("_off"), F.lit(0)) + F.col("_i"), F.lit(n)))
+        "_target", F.pmod(F.coalesce(F.col("_off"), F.lit(0)) + F.col("_i"), F.lit(n)).cast("int"))
     return placed.repartitionById(n, F.col("_target")).drop("_mid", "_p", "_i", "_off", "_target")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,14 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared checkpoint folder."""
+    """A new path, not yet created, for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/tidewater/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str):

@@ -78,7 +78,8 @@ class CellTables:
         out = []
         for db in self.spark.catalog.listDatabases(f"{self.prefix}__*"):
             ns = db.name[len(self.prefix) + 2:]
-            out.extend((ns, t.name) for t in self.spark.catalog.listTables(db.name))
+            out.extend((ns, t.name) for t in self.spark.catalog.listTables(db.name)
+                       if not t.isTemporary)
         return out
 
     def families(self, namespace: str, table: str) -> list[str]:
