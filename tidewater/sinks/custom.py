@@ -40,6 +40,16 @@ def write_with(df: DataFrame, make_writer: Callable[[], object], epoch_id: int =
     df.foreachPartition(per_partition)
 
 
+def _plain(value):
+    """JSON form of values json cannot write itself: ISO text for times, base64 for bytes."""
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    if isinstance(value, (bytes, bytearray)):
+        import base64
+        return base64.b64encode(bytes(value)).decode("ascii")
+    return str(value)
+
+
 class JsonLinesWriter:
     """A writer recording rows as JSON lines, one file per task and epoch, under ``folder``.
 
@@ -63,7 +73,8 @@ class JsonLinesWriter:
         return True
 
     def _emit(self, obj) -> None:
-        self.stream.write((json.dumps(obj, ensure_ascii=False) + "\n").encode("utf-8"))
+        line = json.dumps(obj, ensure_ascii=False, default=_plain)
+        self.stream.write((line + "\n").encode("utf-8"))
 
     def process(self, row) -> None:
         self._emit({"_event": "row", **row.asDict()})
