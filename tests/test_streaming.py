@@ -80,3 +80,61 @@ def test_line_ingest_stream_splits_good_and_bad(spark):
     assert good == [(1, "s1", 1, 10), (5, "", 5, 6)]
     assert bad == [2, 3, 4, 6]
     assert os.path.isdir(f"{root}/ck")
+
+
+def _run_stream(df, name, ck):
+    q = (df.writeStream.format("memory").queryName(name).outputMode("append")
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def test_jump_alert_stream_matches_batch_across_restart(spark):
+    from tidewater.operators.running import jump_alerts
+    from tidewater.streaming.stateful import jump_alert_stream
+    root = _fresh()
+    df = readings(spark, [11, 21, 32, 5, 5, 40, 1, 2]).unionByName(
+        readings(spark, [0, 30, 30], key="s2").withColumn("seq", F.col("seq") + 100))
+    df.where("seq % 100 <= 4").coalesce(1).write.parquet(f"{root}/src")
+    def stream():
+        return jump_alert_stream(spark.readStream.schema(df.schema).parquet(f"{root}/src"))
+    def run():
+        q = (stream().writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+    run()
+    df.where("seq % 100 > 4").coalesce(1).write.mode("append").parquet(f"{root}/src")
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select("seq", "id", "vc", "prev_vc").collect())
+    want = sorted(tuple(r) for r in jump_alerts(df, 10).collect())
+    assert got == want
+
+
+def test_event_timer_stream_fires_each_deadline_once(spark):
+    from tidewater.streaming.stateful import event_timer_stream
+    root = _fresh()
+    rows = [("s1", 1000, 1), ("s1", 1000, 2), ("s2", 3000, 1), ("s1", 9000, 1), ("s1", 60_000, 1)]
+    df = readings(spark, rows)
+    for i in range(len(rows)):
+        df.where(F.col("seq") == i + 1).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    stream = event_timer_stream(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
+                                .parquet(f"{root}/src"))
+    _run_stream(stream, "timers", f"{root}/ck")
+    got = sorted(tuple(r) for r in spark.table("timers").collect())
+    assert got == [("s1", 6000), ("s1", 14000), ("s2", 8000)]
+
+
+def test_window_topn_stream_matches_batch_for_ordered_input(spark):
+    from tidewater.operators.topn import window_topn_as_closed
+    from tidewater.streaming.stateful import window_topn_stream
+    root = _fresh()
+    pts = [(1000, 1), (2000, 1), (3000, 2), (6000, 3), (7000, 3), (8000, 3), (12000, 3), (90000, 7)]
+    df = readings(spark, pts)
+    for i in range(len(pts)):
+        df.where(F.col("seq") == i + 1).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    stream = window_topn_stream(spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
+                                .parquet(f"{root}/src"))
+    _run_stream(stream, "topn_stream", f"{root}/ck")
+    got = sorted(tuple(r) for r in spark.table("topn_stream").collect())
+    want = sorted(tuple(r) for r in window_topn_as_closed(df, 10000, 5000, 2).collect()
+                  if r.window_end <= 85000)
+    assert got == want
