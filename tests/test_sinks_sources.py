@@ -169,3 +169,16 @@ def test_dedup_stream_drops_retries(spark):
     q.awaitTermination()
     got = sorted((r.msg_id, r.partition, r.offset) for r in spark.table("dedup_test").collect())
     assert got == [("a", 0, 0), ("b", 0, 1)]
+
+
+def test_generators(spark):
+    from tidewater.sources.generators import datagen_table, sequence_source
+    seq = sequence_source(spark, 100, lambda i: [i.cast("string").alias("id"), i.alias("ts"),
+                                                 (i % 100).cast("int").alias("vc")])
+    assert seq.where("ts > 2").count() == 97
+    gen = datagen_table(spark, 1000, {"id": ("random", 1, 10), "ts": ("sequence", 1),
+                                      "vc": ("random", 1, 100)})
+    r = gen.agg(F.min("id"), F.max("id"), F.min("vc"), F.max("vc"), F.countDistinct("ts")).first()
+    assert r[0] >= 1 and r[1] <= 10 and r[2] >= 1 and r[3] <= 100 and r[4] == 1000
+    assert sorted(gen.collect()) == sorted(datagen_table(spark, 1000, {
+        "id": ("random", 1, 10), "ts": ("sequence", 1), "vc": ("random", 1, 100)}).repartition(7).collect())
