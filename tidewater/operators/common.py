@@ -15,8 +15,9 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 
 def floor_to(col: Column, size: int) -> Column:
-    """``col`` rounded down to a multiple of ``size`` (also for negative values)."""
-    return (F.floor(col / F.lit(size)) * F.lit(size)).cast("long")
+    """``col`` rounded down to a multiple of ``size`` (also for negative values), in integers."""
+    c = col.cast("long")
+    return c - F.pmod(c, F.lit(size).cast("long"))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

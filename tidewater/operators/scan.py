@@ -50,9 +50,9 @@ _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
 def seq_bucket(col: str | Column = "seq", width: int = 1) -> Column:
-    """Bucket number of an integer order column: consecutive ranges of ``width`` values."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width)).cast("long")
+    """Bucket of an integer order column: the start of its range of ``width`` values."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("long")
+    return c - F.pmod(c, F.lit(width).cast("long"))
 
 
 def bucket_width(df: DataFrame, col: str | Column, target_rows: int = TARGET_BUCKET_ROWS) -> int:
@@ -88,15 +88,18 @@ def _window(keys: Sequence[str], *cols):
 
 
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column],
-            aggs: Sequence[Agg], bucket: Column, null_safe_keys: bool = False) -> DataFrame:
+            aggs: Sequence[Agg], bucket: Column | None, null_safe_keys: bool = False) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to this row in ``order``.
 
-    ``bucket`` must not decrease along ``order`` within a key. With ``null_safe_keys`` null
-    keys form one group, as in SQL ``GROUP BY``; otherwise callers filter null keys out first.
-    An empty ``keys`` gives a running aggregate over the whole input, still parallel by bucket.
+    ``bucket`` must not decrease along ``order`` within a key. With ``bucket=None`` the input's
+    existing bucket column (from an earlier ``running`` with the same keys) is reused, so the
+    second pass keeps the first pass's partitioning and shuffles no data. With
+    ``null_safe_keys`` null keys form one group, as in SQL ``GROUP BY``; otherwise callers
+    filter null keys out first. An empty ``keys`` gives a running aggregate over the whole
+    input, still parallel by bucket. The output keeps the bucket column.
     """
     keys = list(keys)
-    data = df.withColumn(BUCKET, bucket)
+    data = df if bucket is None else df.withColumn(BUCKET, bucket)
     partial = data.groupBy(*keys, BUCKET).agg(
         *[_PARTIAL[a.kind](a.expr).alias(a.name) for a in aggs])
     earlier = _window(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +114,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     joined = data.join(carry, cond, "left")
     inside = _window(keys, BUCKET).orderBy(*order)
     out = joined.select(
-        *[F.col(c) for c in df.columns], F.col(BUCKET),
+        *[F.col(c) for c in df.columns if c != BUCKET], F.col(BUCKET),
         *[_combine(a.kind, F.col(f"_carry_{a.name}"),
                    _PARTIAL[a.kind](a.expr).over(
                        inside.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1))

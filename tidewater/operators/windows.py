@@ -26,7 +26,9 @@ def sliding_starts(ts: Column, size: int, slide: int) -> Column:
     """Starts of all windows ``[s, s + size)``, ``s`` a multiple of ``slide``, that hold ``ts``."""
     n = -(-size // slide)
     first = floor_to(ts, slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: first - k * F.lit(slide))
+    starts = F.array(*[first - F.lit(k * slide) for k in range(n)])
+    if size % slide == 0:
+        return starts
     return F.filter(starts, lambda s: s + F.lit(size) > ts)
 
 
@@ -72,7 +74,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column | int, aggs: dict[str
                     aggs=[Agg("_reach", F.col("_end"), "max", include_current=False)])
     marked = reach.withColumn(
         "_start", F.when(F.col("_reach").isNull() | (F.col(ts) > F.col("_reach")), F.col(ts)))
-    starts = running(marked.drop("_bucket", "_reach"), keys=[key], order=order, bucket=bucket,
+    starts = running(marked.drop("_reach"), keys=[key], order=order, bucket=None,
                      aggs=[Agg("session_start", F.col("_start"), "max")])
     return (starts.groupBy(key, "session_start")
             .agg(F.max("_end").alias("session_end"), *[e.alias(n) for n, e in aggs.items()])
