@@ -36,8 +36,16 @@ def test_java_hash_and_utf16_length(spark):
 
 def test_java_hash_registered_for_sql(spark):
     register_functions(spark)
-    got = spark.sql("SELECT java_hash('s1') AS a, java_hash('😀') AS b, java_hash(NULL) AS c").first()
-    assert (got.a, got.b, got.c) == (3614, java_hash("😀"), None)
+    for fn in ["java_hash", "java_hash_expr"]:
+        got = spark.sql(f"SELECT {fn}('s1') AS a, {fn}('😀') AS b, {fn}(CAST(NULL AS STRING)) AS c").first()
+        assert (got.a, got.b, got.c) == (3614, java_hash("😀"), None)
+
+
+def test_vectorized_java_hash(spark):
+    from tidewater.functions.text import java_hash as vectorized
+    df = spark.createDataFrame([(s,) for s in STRINGS], "s string")
+    rows = df.select("s", vectorized("s").alias("h")).collect()
+    assert all((r.h is None) if r.s is None else r.h == java_hash(r.s) for r in rows)
 
 
 @pytest.mark.parametrize("line,expected", [

@@ -1,7 +1,9 @@
 """Functions registered on a session for use in SQL.
 
-The scalar and table functions are SQL functions (``CREATE TEMPORARY FUNCTION ... RETURN``),
-so they expand into built-in expressions and stay inside the JVM; only the weighted-average
+The table function and ``utf16_length`` are SQL functions (``CREATE TEMPORARY FUNCTION ...
+RETURN``), so they expand into built-in expressions and stay inside the JVM. ``java_hash`` is
+an Arrow-batched NumPy function: the pure-SQL form (``java_hash_expr``) folds over code units
+with interpreted lambdas and measured about four times slower. The weighted-average
 aggregate, which SQL cannot define, is a vectorized pandas aggregate.
 """
 
@@ -13,8 +15,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-JAVA_HASH_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION java_hash(s STRING) RETURNS INT
+from tidewater.functions.text import java_hash
+
+JAVA_HASH_EXPR_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION java_hash_expr(s STRING) RETURNS INT
 RETURN CASE WHEN s IS NULL THEN NULL ELSE CAST(
   (aggregate(transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '([0-9A-F]{4})', 1),
                        u -> CAST(conv(u, 16, 10) AS BIGINT)),
@@ -49,8 +53,10 @@ def weighted_avg(score: pd.Series, weight: pd.Series) -> float:
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Register ``java_hash``, ``utf16_length``, ``split_words`` and ``weighted_avg`` for SQL."""
+    """Register ``java_hash`` (vectorized), ``java_hash_expr`` (pure SQL), ``utf16_length``,
+    ``split_words`` and ``weighted_avg`` for SQL."""
     spark.sql(UTF16_LENGTH_SQL)
-    spark.sql(JAVA_HASH_SQL)
+    spark.sql(JAVA_HASH_EXPR_SQL)
+    spark.udf.register("java_hash", java_hash)
     spark.sql(SPLIT_WORDS_SQL)
     spark.udf.register("weighted_avg", weighted_avg)

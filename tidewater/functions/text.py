@@ -5,8 +5,11 @@ All of these are built-in Spark expressions, so they run inside whole-stage code
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _c(x) -> Column:
@@ -46,6 +49,40 @@ def java_string_hash(s) -> Column:
     return F.when(_c(s).isNull(), F.lit(None).cast("int")).otherwise(signed)
 
 
+_MASK32 = np.uint64(0xFFFFFFFF)
+
+
+def java_hash_values(values: pd.Series) -> pd.Series:
+    """Java ``String.hashCode()`` of a batch of strings, vectorized with NumPy.
+
+    All UTF-16 code units of the batch form one array; each unit is weighted by 31 to the
+    power of its distance from the end of its string and the weights are summed per string.
+    Sums wrap modulo 2^64, which keeps them exact modulo 2^32.
+    """
+    enc = [None if v is None else v.encode("utf-16-be") for v in values]
+    lens = np.fromiter((0 if e is None else len(e) // 2 for e in enc), dtype=np.int64, count=len(enc))
+    out = np.zeros(len(enc), dtype=np.uint64)
+    total = int(lens.sum())
+    if total:
+        units = np.frombuffer(b"".join(e for e in enc if e), dtype=">u2").astype(np.uint64)
+        powers = np.ones(int(lens.max()), dtype=np.uint64)
+        for i in range(1, len(powers)):
+            powers[i] = (powers[i - 1] * np.uint64(31)) & _MASK32
+        ends = np.cumsum(lens)
+        owner = np.repeat(np.arange(len(enc)), lens)
+        from_end = ends[owner] - 1 - np.arange(total, dtype=np.int64)
+        terms = (units * powers[from_end]) & _MASK32
+        filled = lens > 0
+        out[filled] = np.add.reduceat(terms, (ends - lens)[filled]) & _MASK32
+    signed = out.astype(np.int64)
+    signed = np.where(signed >= 2**31, signed - 2**32, signed).astype(np.int32)
+    return pd.Series(signed).astype("Int32").where(pd.Series([e is not None for e in enc]), pd.NA)
+
+
+java_hash = F.pandas_udf(java_hash_values, T.IntegerType())
+java_hash.__doc__ = "Java string hash as an Arrow-batched function (faster than the expression form)."
+
+
 def split_fields(line) -> Column:
     """Comma-separated fields as Java's ``line.split(",")``: trailing empty fields are dropped."""
     return F.split(F.regexp_replace(_c(line), ",+$", ""), ",", -1)

@@ -178,7 +178,7 @@ SELECT id, CAST(rnk AS INT) AS rnk, vc FROM (
 
 
 def hash_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the Java string hash of its sensor id, through the SQL function."""
+    """Every reading with the Java string hash of its sensor id, through the SQL function ``java_hash``."""
     register_functions(spark)
     read_table(spark, data_dir, "readings").select("seq", "id").createOrReplaceTempView("sensor_ids")
     return spark.sql("SELECT seq, id, java_hash(id) AS id_hash FROM sensor_ids")
