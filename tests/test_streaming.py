@@ -138,3 +138,25 @@ def test_window_topn_stream_matches_batch_for_ordered_input(spark):
     want = sorted(tuple(r) for r in window_topn_as_closed(df, 10000, 5000, 2).collect()
                   if r.window_end <= 85000)
     assert got == want
+
+
+def test_dimension_stream_matches_batch_after_restart(spark, data_root):
+    from tidewater.plans.changes import dim_upsert
+    from tidewater.sinks.cell_tables import CellTables
+    from tidewater.streaming.dimensions import dimension_stream, dimension_tables
+    data = os.path.join(data_root, "sf0.001")
+    root = _fresh()
+    cfg = spark.read.parquet(f"{data}/config_changes.parquet")
+    db = spark.read.parquet(f"{data}/db_changes.parquet")
+    store = CellTables(spark, "dimstream", f"{root}/tables")
+    cfg.where("pos <= 10").coalesce(1).write.parquet(f"{root}/rules")
+    db.where("offset < 30").coalesce(1).write.parquet(f"{root}/changes")
+    dimension_stream(spark, f"{root}/rules", f"{root}/changes", f"{root}/state", f"{root}/ck", store)
+    cfg.where("pos > 10").coalesce(1).write.mode("append").parquet(f"{root}/rules")
+    db.where("offset >= 30").coalesce(1).write.mode("append").parquet(f"{root}/changes")
+    dimension_stream(spark, f"{root}/rules", f"{root}/changes", f"{root}/state", f"{root}/ck", store)
+    got = sorted(tuple(r) for r in dimension_tables(store, f"{root}/state").collect())
+    want = sorted(tuple(r) for r in dim_upsert(spark, data).collect())
+    assert got == want
+    tables = {t for _, t in store.tables()}
+    assert "dim_base_dic" in tables and "dim_spu" in tables and "dim_activity_info" not in tables

@@ -123,15 +123,18 @@ def dimension_load(spark: SparkSession, data_dir: str, namespace: str = "dim") -
     """The dimension job in batch: sync tables from the rule feed, then load the latest images.
 
     Rule changes create and drop the dimension tables in order; the routed business changes
-    then replace each live table's content with its rows' latest images. The result is the
-    content of all dimension tables.
+    then replace the content of each table a current rule loads with its rows' latest images.
+    Tables left behind by a renamed rule stay as they are. The result is the content of the
+    tables the current rules load.
     """
     config = read_table(spark, data_dir, "config_changes")
     store = CellTables(spark, f"dims_{uuid.uuid4().hex[:12]}", work_dir(spark, "dimension_load"))
     store.apply_actions(cdc.table_actions(config, namespace))
-    images = cdc.latest_images(cdc.route_changes(_clean(spark, data_dir), cdc.final_rules(config)))
+    rules = cdc.final_rules(config).cache()
+    images = cdc.latest_images(cdc.route_changes(_clean(spark, data_dir), rules))
     images = images.withColumn("version", F.lit(0).cast("long")).cache()
-    live = {t for ns, t in store.tables() if ns == namespace}
+    targets = {r.sink_table for r in rules.select("sink_table").collect()}
+    live = {t for ns, t in store.tables() if ns == namespace and t in targets}
     for table in sorted(live):
         store.write_cells(namespace, table, images.where(F.col("sink_table") == table))
     parts = [store.read_cells(namespace, t).withColumn("sink_table", F.lit(t)) for t in sorted(live)]
