@@ -160,3 +160,75 @@ def test_dimension_stream_matches_batch_after_restart(spark, data_root):
     assert got == want
     tables = {t for _, t in store.tables()}
     assert "dim_base_dic" in tables and "dim_spu" in tables and "dim_activity_info" not in tables
+
+
+def test_late_window_stream_matches_batch_firings(spark):
+    from tidewater.streaming.lateness import firings, late_window_stream
+    root = _fresh()
+    pts = [(1, 1), (12, 2), (2, 3), (3, 4), (15, 5), (4, 6), ("s2", 5, 7), (30, 8), ("s2", 9, 9),
+           (31, 1), (21, 2), ("s2", 26, 3), (60, 4), (18, 5)]
+    rows = [("s1",) + p if len(p) == 2 else p for p in pts]
+    df = readings(spark, rows)
+    cuts = [(0, 3), (3, 7), (7, 10), (10, 14)]
+    for lo, hi in cuts[:2]:
+        df.where(f"seq > {lo} and seq <= {hi}").coalesce(1).write.mode("append").parquet(f"{root}/src")
+    late_window_stream(spark, f"{root}/src", df.schema, f"{root}/out", f"{root}/ck", 10, 2, 3)
+    for lo, hi in cuts[2:]:
+        df.where(f"seq > {lo} and seq <= {hi}").coalesce(1).write.mode("append").parquet(f"{root}/src")
+    late_window_stream(spark, f"{root}/src", df.schema, f"{root}/out", f"{root}/ck", 10, 2, 3)
+    got = sorted(tuple(r) for r in firings(spark, f"{root}/out", 10).collect())
+    want = sorted(tuple(r) for r in eventtime.late_firings(df, 10, 2, 3).collect())
+    assert got == want and len(want) >= 5
+    late = sorted(r.seq for r in read_batches(spark, f"{root}/out/late").collect())
+    assert late == sorted(r.seq for r in eventtime.too_late(df, 10, 2, 3).collect())
+
+
+def test_kafka_sensor_stream_matches_batch(spark, sf001):
+    from tidewater.plans.connectors import kafka_sensor_ingest
+    from tidewater.streaming.ingest import kafka_sensor_stream
+    root = _fresh()
+    msgs = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
+    # Retries are re-sent later, so first-seen equals earliest here when fed in time order.
+    first, rest = msgs.where("timestamp < '2026-03-05'"), msgs.where("timestamp >= '2026-03-05'")
+    first.coalesce(1).write.parquet(f"{root}/log")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck", "30 days")
+    rest.coalesce(1).write.mode("append").parquet(f"{root}/log")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck", "30 days")
+    got = read_batches(spark, f"{root}/good").drop("batch_id")
+    want = kafka_sensor_ingest(spark, sf001)
+    assert got.count() == want.count()
+    assert got.select("msg_id").where("msg_id is not null").distinct().count() == \
+        want.select("msg_id").where("msg_id is not null").distinct().count()
+
+
+def test_rule_feed_stream_resumes(spark, sf001):
+    from tidewater.operators.cdc import decode_envelopes
+    from tidewater.streaming.ingest import rule_feed_stream
+    root = _fresh()
+    cfg = spark.read.parquet(f"{sf001}/config_changes.parquet")
+    cfg.where("pos <= 10").coalesce(1).write.parquet(f"{root}/src")
+    rule_feed_stream(spark, f"{root}/src", f"{root}/out", f"{root}/ck")
+    cfg.where("pos > 10").coalesce(1).write.mode("append").parquet(f"{root}/src")
+    rule_feed_stream(spark, f"{root}/src", f"{root}/out", f"{root}/ck")
+    got = sorted(r.pos for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == sorted(r.pos for r in decode_envelopes(cfg).collect())
+
+
+def test_sensor_topn_stream(spark):
+    from tidewater.operators.topn import window_topn_as_closed
+    from tidewater.sources.lines import good_rows, parse_lines
+    from tidewater.streaming.ingest import sensor_topn_stream
+    root = _fresh()
+    # Raw lines made up for the test, in time order, with one bad line and a closing line.
+    texts = ["s1,1000,1", "s1,2000,1", "bad", "s2,3000,2", "s1,6000,3", "s1,7000,3", "s1,8000,3", "s9,90000,7"]
+    df = spark.createDataFrame([(i + 1, "sock", t) for i, t in enumerate(texts)],
+                               "line_id long, source string, line string")
+    for i in range(len(texts)):
+        df.where(F.col("line_id") == i + 1).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    sensor_topn_stream(spark, f"{root}/src", f"{root}/out", f"{root}/bad", f"{root}/ck")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    good = good_rows(parse_lines(df)).withColumnRenamed("line_id", "seq")
+    want = sorted(tuple(r) for r in window_topn_as_closed(good, 10000, 5000, 2).collect()
+                  if r.window_end <= 85000)
+    assert got == want
+    assert [r.line_id for r in spark.read.parquet(f"{root}/bad").collect()] == [3]
