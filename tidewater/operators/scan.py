@@ -59,13 +59,16 @@ def bucket_width(df: DataFrame, col: str | Column, target_rows: int = TARGET_BUC
     """Width of value ranges that hold about ``target_rows`` rows of ``df`` each.
 
     Order columns such as delivery sequence numbers or timestamps are sparse, so the width is
-    derived from one pass over that single column: its span times ``target_rows / count``.
+    derived from one pass over that single column: the density between its 1st and 99th
+    percentiles (so a few outlying values cannot stretch the buckets) scaled to ``target_rows``.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    lo, hi, n = df.agg(F.min(c), F.max(c), F.count(c)).first()
-    if not n:
+    c = (F.col(col) if isinstance(col, str) else col).cast("long")
+    qs, n = df.agg(F.percentile_approx(c, [0.01, 0.99], 100), F.count(c)).first()
+    if not n or qs is None:
         return 1
-    return max(1, int(math.ceil((int(hi) - int(lo) + 1) * target_rows / n)))
+    lo, hi = int(qs[0]), int(qs[1])
+    inner = max(1, int(n * 0.98))
+    return max(1, int(math.ceil((hi - lo + 1) * target_rows / inner)))
 
 
 def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None) -> Column:
