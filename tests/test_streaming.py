@@ -232,3 +232,101 @@ def test_sensor_topn_stream(spark):
                   if r.window_end <= 85000)
     assert got == want
     assert [r.line_id for r in spark.read.parquet(f"{root}/bad").collect()] == [3]
+
+
+def _parquet_stream(spark, df, root, parts):
+    """Write ``df`` in ``parts`` seq ranges as files and return a stream over them."""
+    n = df.count()
+    step = -(-n // parts)
+    for i in range(parts):
+        df.where(f"seq > {i * step} and seq <= {(i + 1) * step}").coalesce(1).write.mode(
+            "append").parquet(f"{root}/src")
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
+
+
+def _drain(df, root, name="out"):
+    q = (df.writeStream.format("parquet").option("path", f"{root}/{name}")
+         .option("checkpointLocation", f"{root}/ck_{name}").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return df.sparkSession.read.parquet(f"{root}/{name}")
+
+
+def test_running_count_and_changelog_streams(spark):
+    from pyspark.sql import types as T
+    from tidewater.operators.running import running_count, sum_changelog
+    from tidewater.streaming.stateful import changelog_stream, running_count_stream
+    root = _fresh()
+    df = readings(spark, [("a", 1, 1), ("b", 2, 2), ("a", 3, 0), ("a", 4, None), (None, 5, 3),
+                          ("b", 6, 5), (None, 7, None), ("a", 8, 4)])
+    stream = _parquet_stream(spark, df, root, 3)
+    _parse = stream
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("gateway", T.StringType()),
+                           T.StructField("cnt", T.LongType())])
+    counts = _drain(running_count_stream(stream.select("seq", F.col("id").alias("gateway")).where(
+        "gateway is not null"), "gateway", ["seq"], schema), root, "counts")
+    want = running_count(df.select("seq", F.col("id").alias("gateway")).where("gateway is not null"),
+                         ["gateway"], ["seq"], "seq")
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(
+        (r.seq, r.gateway, r.cnt) for r in want.collect())
+    changes = _drain(changelog_stream(_parse), root, "changes")
+    assert sorted(tuple(r) for r in changes.collect()) == sorted(
+        tuple(r) for r in sum_changelog(df).select("seq", "kind", "id", "vc_sum").collect())
+
+
+def test_sql_over_stream_appends_same_rows(spark):
+    root = _fresh()
+    df = readings(spark, [(1, 1), (2, 2), (3, 3), (4, None)])
+    stream = _parquet_stream(spark, df, root, 2)
+    stream.select("id", "ts", "vc").createOrReplaceTempView("sensor_stream")
+    out = _drain(spark.sql("SELECT id, ts, vc FROM sensor_stream WHERE ts > 2"), root)
+    assert sorted(r.ts for r in out.collect()) == [3, 4]
+
+
+def test_foreach_writer_on_stream(spark):
+    import glob
+    import json
+    from tidewater.sinks.custom import JsonLinesWriter
+    root = _fresh()
+    df = readings(spark, list(range(10)))
+    stream = _parquet_stream(spark, df, root, 2)
+    q = (stream.writeStream.foreach(JsonLinesWriter(f"{root}/written"))
+         .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = [json.loads(x) for p in glob.glob(f"{root}/written/*.jsonl") for x in open(p)]
+    assert sorted(r["seq"] for r in rows if r["_event"] == "row") == list(range(1, 11))
+
+
+def test_jdbc_batches_from_stream_are_not_duplicated_on_replay(spark):
+    from tidewater.plans.connectors import DERBY_DRIVER
+    from tidewater.sinks.jdbc import append_stream_batches, execute_sql, read_jdbc
+    root = _fresh()
+    url = f"jdbc:derby:memory:{os.path.basename(root).replace('-', '_')};create=true"
+    execute_sql(spark, url, "CREATE TABLE SENSOR (ID CLOB, TS BIGINT, VC VARCHAR(64), BATCH_ID BIGINT)",
+                DERBY_DRIVER)
+    df = readings(spark, [1, 2, None, 4])
+    write = append_stream_batches(url, "SENSOR", driver=DERBY_DRIVER)
+    batch = df.select(F.col("id").alias("ID"), F.col("ts").alias("TS"),
+                      F.coalesce(F.col("vc").cast("string"), F.lit("null")).alias("VC"))
+    write(batch, 0)
+    write(batch, 0)
+    assert read_jdbc(spark, url, "SENSOR", DERBY_DRIVER).count() == 4
+
+
+def test_stream_stream_joins(spark):
+    root = _fresh()
+    emp = spark.createDataFrame([(1, "e1", 10, 10000), (2, "e2", 10, 30000), (3, "e3", None, 10000)],
+                                "empno int, ename string, deptno int, ts long")
+    dept = spark.createDataFrame([(10, "d", 4000), (10, "d", 15000), (10, "d", 16000)],
+                                 "deptno int, dname string, ts long")
+    emp.coalesce(1).write.parquet(f"{root}/emp")
+    dept.coalesce(1).write.parquet(f"{root}/dept")
+    e = spark.readStream.schema(emp.schema).parquet(f"{root}/emp").withColumnRenamed("ts", "emp_ts")
+    d = spark.readStream.schema(dept.schema).parquet(f"{root}/dept").withColumnRenamed("ts", "dept_ts")
+    full = _drain(e.join(d, "deptno"), root, "full")
+    assert full.count() == 6
+    et = e.withColumn("et", F.timestamp_millis("emp_ts")).withWatermark("et", "10 seconds")
+    dt_ = d.withColumn("dtt", F.timestamp_millis("dept_ts")).withWatermark("dtt", "10 seconds")
+    cond = (et.deptno == dt_.deptno) & dt_.dtt.between(et.et - F.expr("INTERVAL 5 SECONDS"),
+                                                       et.et + F.expr("INTERVAL 5 SECONDS"))
+    interval = _drain(et.join(dt_, cond).select(et.empno, "dept_ts"), root, "interval")
+    assert sorted(tuple(r) for r in interval.collect()) == [(1, 15000)]

@@ -108,3 +108,71 @@ def window_topn_stream(readings: DataFrame, size: str = "10 seconds", slide: str
                          F.posexplode("top").alias("pos", "t")).select(
         "window_start", "window_end", (F.col("pos") + 1).cast("int").alias("rnk"),
         F.col("t.vc").alias("vc"), (-F.col("t.neg")).alias("cnt"))
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Emits, for each new row of a key in ``order`` columns, the key's row count so far."""
+
+    def __init__(self, key: str, order: list[str]):
+        self.key, self.order = key, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values(self.order)
+        start = int(self.count.get()[0]) if self.count.exists() else 0
+        pdf = pdf.assign(cnt=range(start + 1, start + 1 + len(pdf)))
+        self.count.update((start + len(pdf),))
+        yield pdf[[*self.order, self.key, "cnt"]]
+
+    def close(self) -> None:
+        pass
+
+
+def running_count_stream(rows: DataFrame, key: str, order: list[str], schema: T.StructType) -> DataFrame:
+    """Streaming running count per key (rows of one key must arrive in rising ``order``)."""
+    return rows.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=RunningCountProcessor(key, order), outputStructType=schema,
+        outputMode="Append", timeMode="None")
+
+
+CHANGELOG_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("kind", T.StringType()),
+                                 T.StructField("id", T.StringType()), T.StructField("vc_sum", T.LongType())])
+
+
+class SumChangelogProcessor(StatefulProcessor):
+    """An updating ``sum(vc)`` per key as change rows: +I first, then -U old and +U new on change."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sum = handle.getValueState("sum", T.StructType([T.StructField("s", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows)).sort_values("seq")
+        seen = self.sum.exists()
+        current = self.sum.get()[0] if seen else None
+        current = None if current is None or pd.isna(current) else int(current)
+        out = []
+        for seq, vc in zip(pdf["seq"].to_numpy(), pdf["vc"].tolist()):
+            vc = None if vc is None or pd.isna(vc) else int(vc)
+            new = current if vc is None else (vc if current is None else current + vc)
+            if not seen:
+                out.append((int(seq), "+I", key[0], new))
+                seen = True
+            elif new != current:
+                out.append((int(seq), "-U", key[0], current))
+                out.append((int(seq), "+U", key[0], new))
+            current = new
+        self.sum.update((current,))
+        yield pd.DataFrame(out, columns=["seq", "kind", "id", "vc_sum"]).astype({"vc_sum": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def changelog_stream(readings: DataFrame) -> DataFrame:
+    """Streaming change rows of ``sum(vc)`` per sensor id (null ids form one group)."""
+    rows = readings.select("seq", "id", "vc")
+    return rows.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=SumChangelogProcessor(), outputStructType=CHANGELOG_OUTPUT,
+        outputMode="Append", timeMode="None")
