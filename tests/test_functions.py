@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions.json import parse_object
 from tidewater.functions.sql import register_functions

@@ -6,11 +6,10 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tests.readings import readings
-from tidewater.operators import transforms
+
 from tidewater.plans import connectors, keyed, routing
 from tidewater.sinks import custom, tables
 from tidewater.sources import kafka

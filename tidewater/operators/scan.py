@@ -32,7 +32,17 @@ BUCKET = "_bucket"
 #: Rows per bucket, over all keys. A bucket of the hottest key must fit one task comfortably;
 #: the carry table has at most one row per (key, bucket), and the hottest key's carry window
 #: holds one row per bucket.
-TARGET_BUCKET_ROWS = 1 << 18
+TARGET_BUCKET_ROWS = 1 << 20
+
+
+class _OneBucket:
+    """Marker: the whole input fits one bucket, so no carry is needed."""
+
+    def __repr__(self) -> str:
+        return "ONE_BUCKET"
+
+
+ONE_BUCKET = _OneBucket()
 
 
 @dataclass(frozen=True)
@@ -66,14 +76,38 @@ def bucket_width(df: DataFrame, col: str | Column, target_rows: int = TARGET_BUC
     qs, n = df.agg(F.percentile_approx(c, [0.01, 0.99], 100), F.count(c)).first()
     if not n or qs is None:
         return 1
+    if n <= target_rows:
+        return _SINGLE
     lo, hi = int(qs[0]), int(qs[1])
     inner = max(1, int(n * 0.98))
     return max(1, int(math.ceil((hi - lo + 1) * target_rows / inner)))
 
 
-def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None) -> Column:
-    """``seq_bucket`` with a width measured on ``df`` (see ``bucket_width``)."""
-    return seq_bucket(col, bucket_width(df, col, target_rows or TARGET_BUCKET_ROWS))
+_SINGLE = -1
+
+
+def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None):
+    """``seq_bucket`` with a width measured on ``df`` (see ``bucket_width``).
+
+    Returns ``ONE_BUCKET`` when all of ``df`` fits one bucket; ``running`` then uses a plain
+    window per key, which is the cheaper plan for inputs of at most ``target_rows`` rows.
+    """
+    target = target_rows or TARGET_BUCKET_ROWS
+    c = (F.col(col) if isinstance(col, str) else col).cast("long")
+    width = bucket_width(df, col, target)
+    if width == _SINGLE:
+        return ONE_BUCKET
+    return seq_bucket(c, width)
+
+
+def bucket_column(bucket) -> Column:
+    """The bucket as a column (``ONE_BUCKET`` is the constant 0)."""
+    return F.lit(0).cast("long") if bucket is ONE_BUCKET else bucket
+
+
+def again(bucket):
+    """The bucket argument for a second ``running`` pass over the first pass's output."""
+    return bucket if bucket is ONE_BUCKET else None
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -102,6 +136,14 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     input, still parallel by bucket. The output keeps the bucket column.
     """
     keys = list(keys)
+    if bucket is ONE_BUCKET:
+        data = df if BUCKET in df.columns else df.withColumn(BUCKET, F.lit(0).cast("long"))
+        inside = _window(keys).orderBy(*order)
+        return data.select(
+            *[F.col(c) for c in df.columns if c != BUCKET], F.col(BUCKET),
+            *[_PARTIAL[a.kind](a.expr).over(
+                inside.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1)
+            ).alias(a.name) for a in aggs])
     data = df if bucket is None else df.withColumn(BUCKET, bucket)
     partial = data.groupBy(*keys, BUCKET).agg(
         *[_PARTIAL[a.kind](a.expr).alias(a.name) for a in aggs])

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.common import floor_to
-from tidewater.operators.scan import Agg, auto_bucket, running
+from tidewater.operators.scan import Agg, again, auto_bucket, running
 
 
 def tumbling_start(ts: Column, size: int) -> Column:
@@ -74,7 +74,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column | int, aggs: dict[str
                     aggs=[Agg("_reach", F.col("_end"), "max", include_current=False)])
     marked = reach.withColumn(
         "_start", F.when(F.col("_reach").isNull() | (F.col(ts) > F.col("_reach")), F.col(ts)))
-    starts = running(marked.drop("_reach"), keys=[key], order=order, bucket=None,
+    starts = running(marked.drop("_reach"), keys=[key], order=order, bucket=again(bucket),
                      aggs=[Agg("session_start", F.col("_start"), "max")])
     return (starts.groupBy(key, "session_start")
             .agg(F.max("_end").alias("session_end"), *[e.alias(n) for n, e in aggs.items()])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, transforms
-from tidewater.operators.common import valid_readings
 from tidewater.sources.lines import SENSOR, good_rows, parse_lines
 from tidewater.session import read_table
 
