@@ -181,3 +181,24 @@ def test_generators(spark):
     assert r[0] >= 1 and r[1] <= 10 and r[2] >= 1 and r[3] <= 100 and r[4] == 1000
     assert sorted(gen.collect()) == sorted(datagen_table(spark, 1000, {
         "id": ("random", 1, 10), "ts": ("sequence", 1), "vc": ("random", 1, 100)}).repartition(7).collect())
+
+
+def test_rule_snapshot_over_jdbc_then_changes(spark):
+    import uuid
+    from tidewater.operators.cdc import decode_rules
+    from tidewater.plans.connectors import DERBY_DRIVER
+    from tidewater.sinks.jdbc import execute_sql, read_jdbc
+    from tidewater.sources.cdc import snapshot_then_changes
+    url = f"jdbc:derby:memory:rules_{uuid.uuid4().hex};create=true"
+    execute_sql(spark, url, "CREATE TABLE RULES (SOURCE_TABLE VARCHAR(64), SINK_TABLE VARCHAR(64), "
+                "SINK_FAMILY VARCHAR(64), SINK_COLUMNS VARCHAR(256), SINK_ROW_KEY VARCHAR(64))", DERBY_DRIVER)
+    for row in [("user_info", "dim_user_info", "info", "id,name", "id"), ("sku_info", "dim_sku_info", "info,ext", "id", "id")]:
+        execute_sql(spark, url, "INSERT INTO RULES VALUES (" + ",".join(f"'{v}'" for v in row) + ")", DERBY_DRIVER)
+    snap = read_jdbc(spark, url, "RULES", DERBY_DRIVER).toDF(
+        "source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key")
+    change = ('{"before": {"source_table": "sku_info", "sink_table": "dim_sku_info"}, "after": null, '
+              '"op": "d", "ts_ms": 5}')
+    changes = spark.createDataFrame([(1, change)], "pos long, value string")
+    feed = decode_rules(snapshot_then_changes(snap, changes, 1))
+    got = [(r.pos, r.op, r.source_table) for r in feed.orderBy("pos").collect()]
+    assert got == [(1, "r", "sku_info"), (2, "r", "user_info"), (3, "d", "sku_info")]

@@ -330,3 +330,21 @@ def test_stream_stream_joins(spark):
                                                        et.et + F.expr("INTERVAL 5 SECONDS"))
     interval = _drain(et.join(dt_, cond).select(et.empno, "dept_ts"), root, "interval")
     assert sorted(tuple(r) for r in interval.collect()) == [(1, 15000)]
+
+
+def test_union_of_bounded_and_unbounded_inputs(spark):
+    from tidewater.sources.lines import good_rows, parse_lines
+    root = _fresh()
+    df = readings(spark, [1, 2, 2])
+    # Raw lines made up for the test.
+    lines = spark.createDataFrame([(1, "f", "s1,5,5"), (2, "f", "bad"), (3, "f", "s1,6,6")],
+                                  "line_id long, source string, line string")
+    df.coalesce(1).write.parquet(f"{root}/bounded")
+    lines.coalesce(1).write.parquet(f"{root}/lines")
+    bounded = spark.readStream.schema(df.schema).parquet(f"{root}/bounded").select(
+        "id", "ts", "vc", F.lit("readings").alias("origin"))
+    unbounded = good_rows(parse_lines(spark.readStream.schema(lines.schema).parquet(f"{root}/lines"))).select(
+        "id", "ts", "vc", F.lit("lines").alias("origin"))
+    out = _drain(bounded.unionByName(unbounded), root)
+    assert sorted((r.ts, r.origin) for r in out.collect()) == [
+        (1, "readings"), (2, "readings"), (3, "readings"), (5, "lines"), (6, "lines")]

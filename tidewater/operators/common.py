@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, that a join will copy to every task without a shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest side, in rows, that a join copies to every task instead of shuffling: small rule,
+#: dimension and carry tables of at most tens of megabytes.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
