@@ -16,8 +16,13 @@ def hour_bucket(ts: Column | str) -> Column:
 
 def archive_lines(df: DataFrame, path: str, line: str = "line", bucket: str = "bucket",
                   max_records_per_file: int | None = None) -> None:
-    """Append text lines to ``path/bucket=<bucket>/``; rows of one bucket are written together."""
-    writer = df.select(line, bucket).repartition(bucket).write.mode("append").partitionBy(bucket)
+    """Append text lines to ``path/bucket=<bucket>/``.
+
+    Every task writes its own rows into the bucket folders it holds (input in arrival order
+    touches few hours per task), so an hour is never funnelled through a single task;
+    ``max_records_per_file`` bounds file sizes.
+    """
+    writer = df.select(line, bucket).write.mode("append").partitionBy(bucket)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.option("lineSep", "\n").text(path)
