@@ -132,6 +132,7 @@ def test_words(spark):
 
 
 def test_cell_delete_scopes(spark):
+    # Cells made up for the test.
     base = [("t", "r1", "info", "name", 1, "v1"), ("t", "r1", "info", "name", 2, "v2"),
             ("t", "r1", "info", "age", 1, "9"), ("t", "r1", "msg", "x", 1, "m")]
     v = spark.createDataFrame(base, "table_name string, row_key string, family string, qualifier string, version long, value string")
@@ -157,6 +158,7 @@ def test_row_filters(spark):
 
 
 def test_change_clean_and_actions(spark):
+    # Change messages made up for the test, including malformed ones.
     msgs = ['{"type": "insert"}', '{"type": "bootstrap-insert"}', '{"type": "bootstrap-start"}',
             '{"type": "bootstrap-complete"}', "{}", "{bad", "[1]", None]
     df = spark.createDataFrame([(i, m) for i, m in enumerate(msgs)], "offset long, value string")

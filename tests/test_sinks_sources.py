@@ -151,6 +151,7 @@ def test_kafka_sensor_ingest_matches_python(spark, sf001):
 def test_dedup_stream_drops_retries(spark):
     src = tempfile.mkdtemp(prefix="tw-msgs-")
     import datetime as dt
+    # Topic records made up for the test: one retry of message a on another partition.
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     def hdr(m):
         return [("msg_id", bytearray(m.encode()))]
@@ -189,6 +190,7 @@ def test_rule_snapshot_over_jdbc_then_changes(spark):
     from tidewater.plans.connectors import DERBY_DRIVER
     from tidewater.sinks.jdbc import execute_sql, read_jdbc
     from tidewater.sources.cdc import snapshot_then_changes
+    # Routing rules made up for the test.
     url = f"jdbc:derby:memory:rules_{uuid.uuid4().hex};create=true"
     execute_sql(spark, url, "CREATE TABLE RULES (SOURCE_TABLE VARCHAR(64), SINK_TABLE VARCHAR(64), "
                 "SINK_FAMILY VARCHAR(64), SINK_COLUMNS VARCHAR(256), SINK_ROW_KEY VARCHAR(64))", DERBY_DRIVER)
