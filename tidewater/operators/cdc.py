@@ -47,7 +47,8 @@ def decode_envelopes(config: DataFrame) -> DataFrame:
     """Rule-change envelopes as (pos, op, ts_ms, snapshot, before, after)."""
     env = F.from_json(F.col("value"), ENVELOPE)
     return config.select("pos", env.alias("e")).select(
-        "pos", "e.op", "e.ts_ms", (F.col("e.op") == "r").alias("snapshot"), "e.before", "e.after")
+        "pos", "e.op", "e.ts_ms", F.coalesce(F.col("e.op") == "r", F.lit(False)).alias("snapshot"),
+        "e.before", "e.after")
 
 
 def decode_rules(config: DataFrame) -> DataFrame:
