@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.readings import readings
@@ -348,3 +350,32 @@ def test_union_of_bounded_and_unbounded_inputs(spark):
     out = _drain(bounded.unionByName(unbounded), root)
     assert sorted((r.ts, r.origin) for r in out.collect()) == [
         (1, "readings"), (2, "readings"), (3, "readings"), (5, "lines"), (6, "lines")]
+
+
+@pytest.mark.parametrize("fold_name", ["RUNNING_SUM", "RUNNING_AVG", "RUNNING_EXTREME", "RUNNING_EXTREME_BY",
+                                       "RUNNING_REDUCE", "RUNNING_TOPK", "COUNT_TUMBLING", "COUNT_SLIDING",
+                                       "JUMP_ALERT_TTL"])
+def test_fold_streams_match_batch_jobs_across_restart(spark, data_root, fold_name):
+    from tidewater.plans import keyed, sensor
+    from tidewater.streaming import folds
+    fold = getattr(folds, fold_name)
+    data = os.path.join(data_root, "sf0.001")
+    root = _fresh()
+    src = spark.read.parquet(f"{data}/readings.parquet")
+    lo, hi = src.agg(F.min("seq"), F.max("seq")).first()
+    cut = lo + (hi - lo) // 2
+    src.where(F.col("seq") <= cut).coalesce(1).write.parquet(f"{root}/src")
+
+    def run():
+        stream = spark.readStream.schema(src.schema).parquet(f"{root}/src")
+        q = (folds.fold_stream(stream, fold).writeStream.format("parquet").option("path", f"{root}/out")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    src.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    run()
+    job = getattr(keyed, fold.name, None) or getattr(sensor, fold.name)
+    want = job(spark, data)
+    got = spark.read.parquet(f"{root}/out").select(*want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
