@@ -205,8 +205,8 @@ def tumbling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ARRIVAL_WINDOW = """
   SELECT id, seq, ts, vc,
-         to_timestamp(floor(epoch_us(arrival) / 10000000) * 10) AS window_start,
-         to_timestamp(floor(epoch_us(arrival) / 10000000) * 10 + 10) AS window_end
+         make_timestamp(CAST(floor(epoch_us(arrival) / 10000000) * 10000000 AS BIGINT)) AS window_start,
+         make_timestamp(CAST(floor(epoch_us(arrival) / 10000000) * 10000000 + 10000000 AS BIGINT)) AS window_end
   FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL"""
 
 TUMBLING_REDUCE_SQL = f"""
@@ -345,7 +345,8 @@ def source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOURCE_PROGRESS_SQL = """
-WITH g AS (SELECT gateway, max(ts) AS max_ts, max(arrival) AS last_arrival FROM readings GROUP BY gateway),
+WITH g AS (SELECT gateway, max(ts) AS max_ts, make_timestamp(epoch_us(max(arrival))) AS last_arrival
+           FROM readings GROUP BY gateway),
 f AS (SELECT *, last_arrival < (SELECT max(last_arrival) FROM g) - INTERVAL 10 SECOND AS idle FROM g)
 SELECT gateway, max_ts, last_arrival, idle, (SELECT min(max_ts) FROM f WHERE NOT idle) AS progress_ts
 FROM f
@@ -368,6 +369,6 @@ def processing_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROCESSING_TIMER_SQL = """
-SELECT DISTINCT id, date_trunc('millisecond', arrival) + INTERVAL 10 SECOND AS deadline
+SELECT DISTINCT id, make_timestamp(CAST(floor(epoch_us(arrival) / 1000) * 1000 + 10000000 AS BIGINT)) AS deadline
 FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL
 """
