@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.common import floor_to
-from tidewater.operators.scan import Agg, again, auto_bucket, running
+from tidewater.operators.scan import ONE_BUCKET, Agg, again, auto_bucket, running
 
 
 def tumbling_start(ts: Column, size: int) -> Column:
@@ -82,9 +82,10 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column | int, aggs: dict[str
 
 
 def keyed_row_number(df: DataFrame, key: Sequence[str], seq: str = "seq",
-                     target_rows: int | None = None, name: str = "rn") -> DataFrame:
+                     target_rows: int | None = None, name: str = "rn", bucket=None) -> DataFrame:
     """1-based position of each row among its key's rows in ``seq`` order (bucketed scan)."""
-    return running(df, keys=key, order=[seq], bucket=auto_bucket(df, seq, target_rows),
+    bucket = bucket if bucket is not None else auto_bucket(df, seq, target_rows)
+    return running(df, keys=key, order=[seq], bucket=bucket,
                    aggs=[Agg(name, F.lit(1), "count")]).drop("_bucket")
 
 
@@ -111,10 +112,18 @@ def count_sliding(df: DataFrame, key: Sequence[str], size: int, slide: int, seq:
     """At every ``slide``-th row of a key, its last ``size`` rows (fewer at the start), oldest first.
 
     Each row is sent to the (at most ``ceil(size / slide)``) firing positions whose frame holds
-    it, and every firing is one small group, so no window frame crosses task boundaries.
+    it, and every firing is one small group, so no window frame crosses task boundaries. An
+    input that fits one bucket uses a bounded window frame per key instead.
     Output: key columns, seq of the firing row, vcs.
     """
-    numbered = keyed_row_number(df, key, seq, target_rows)
+    bucket = auto_bucket(df, seq, target_rows)
+    if bucket is ONE_BUCKET:
+        order = Window.partitionBy(*key).orderBy(seq)
+        last = order.rowsBetween(-(size - 1), 0)
+        return (df.select(*key, seq, F.row_number().over(order).alias("_n"),
+                          F.collect_list("vc").over(last).alias("vcs"))
+                .where(F.col("_n") % slide == 0).select(*key, seq, "vcs"))
+    numbered = keyed_row_number(df, key, seq, bucket=bucket)
     fires = F.filter(F.sequence(F.col("rn"), F.col("rn") + size - 1), lambda k: k % slide == 0)
     return (numbered.withColumn("_fire", F.explode(fires))
             .groupBy(*key, "_fire")
