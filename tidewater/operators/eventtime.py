@@ -72,31 +72,34 @@ def late_firings(readings: DataFrame, size: int, delay: int, lateness: int, key:
     then once more for each late row accepted within ``lateness``. Rows accepted before the
     watermark passed are exactly those with ``window_end + delay > M(r)``, and every late row
     comes after all of them, so each firing's totals are the on-time totals plus the late rows
-    up to it. Output: key, window_start, window_end, fire_no, cnt, vc_sum.
+    up to it. One window pass per (key, window), whose size is bounded by the window's time
+    span, yields both kinds of firing. Output: key, window_start, window_end, fire_no, cnt, vc_sum.
     """
     marked = with_max_before(readings, target_rows=target_rows).withColumn(
         "window_start", tumbling_start(F.col("ts"), size))
-    accepted = marked.where(~closed_for(F.col("ts"), size, delay + lateness))
-    late = closed_for(F.col("ts"), size, delay)
-    on_time = (accepted.where(~late).groupBy(key, "window_start")
-               .agg(F.count("*").alias("on_cnt"), F.sum("vc").cast("long").alias("on_sum")))
-    per_window = Window.partitionBy(key, "window_start").orderBy("seq")
-    late_rows = (accepted.where(late)
-                 .select(key, "window_start",
-                         F.row_number().over(per_window).alias("_n"),
-                         F.sum("vc").over(per_window.rowsBetween(Window.unboundedPreceding, 0))
-                         .cast("long").alias("_s")))
-    late_fires = (late_rows.join(on_time, [key, "window_start"], "left")
-                  .select(key, "window_start",
-                          (F.when(F.col("on_cnt").isNotNull(), 1).otherwise(0) + F.col("_n"))
-                          .cast("int").alias("fire_no"),
-                          (F.coalesce(F.col("on_cnt"), F.lit(0)) + F.col("_n")).alias("cnt"),
-                          (F.coalesce(F.col("on_sum"), F.lit(0)) + F.col("_s")).alias("vc_sum")))
-    first_fires = on_time.select(key, "window_start", F.lit(1).alias("fire_no"),
-                                 F.col("on_cnt").alias("cnt"), F.col("on_sum").alias("vc_sum"))
-    return (first_fires.unionByName(late_fires)
+    accepted = marked.where(~closed_for(F.col("ts"), size, delay + lateness)).withColumn(
+        "_late", closed_for(F.col("ts"), size, delay))
+    whole = Window.partitionBy(key, "window_start")
+    upto = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    late, vc = F.col("_late"), F.col("vc").cast("long")
+    x = accepted.select(
+        key, "window_start", "_late",
+        F.count(F.when(~late, 1)).over(whole).alias("_on_cnt"),
+        F.coalesce(F.sum(F.when(~late, vc)).over(whole), F.lit(0)).alias("_on_sum"),
+        F.count(F.when(late, 1)).over(upto).alias("_late_n"),
+        F.coalesce(F.sum(F.when(late, vc)).over(upto), F.lit(0)).alias("_late_s"),
+        F.row_number().over(whole.orderBy("seq")).alias("_rn"))
+    first = (F.col("_rn") == 1) & (F.col("_on_cnt") > 0)
+    fired = F.when(F.col("_on_cnt") > 0, 1).otherwise(0)
+    fires = F.array(
+        F.when(first, F.struct(F.lit(1).alias("fire_no"), F.col("_on_cnt").alias("cnt"),
+                               F.col("_on_sum").alias("vc_sum"))),
+        F.when(late, F.struct((fired + F.col("_late_n")).cast("int").alias("fire_no"),
+                              (F.col("_on_cnt") + F.col("_late_n")).alias("cnt"),
+                              (F.col("_on_sum") + F.col("_late_s")).alias("vc_sum"))))
+    return (x.select(key, "window_start", F.explode(F.filter(fires, lambda f: f.isNotNull())).alias("f"))
             .select(key, "window_start", (F.col("window_start") + size).alias("window_end"),
-                    "fire_no", "cnt", "vc_sum"))
+                    "f.fire_no", "f.cnt", "f.vc_sum"))
 
 
 def source_progress(readings: DataFrame, source: str, idle_after: str) -> DataFrame:
