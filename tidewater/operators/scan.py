@@ -12,7 +12,8 @@ order column is also cut into buckets (ranges of ``seq``, of time, ...):
 
 The only window over raw rows is partitioned by (key, bucket), so no task holds more than one
 bucket of one key. The data itself is shuffled once, by (key, bucket); later steps that keep
-the same keys and the bucket column reuse that partitioning.
+the same keys and the bucket column reuse that partitioning. An input that fits in one bucket
+(``ONE_BUCKET``) needs no carry and takes the plain window per key.
 
 Aggregates must be mergeable: sum, count, max and min (of any orderable type, structs
 included, so "the row holding the largest value" and "the latest value" are max of a struct).
@@ -65,39 +66,38 @@ def seq_bucket(col: str | Column = "seq", width: int = 1) -> Column:
     return c - F.pmod(c, F.lit(width).cast("long"))
 
 
-def bucket_width(df: DataFrame, col: str | Column, target_rows: int = TARGET_BUCKET_ROWS) -> int:
-    """Width of value ranges that hold about ``target_rows`` rows of ``df`` each.
-
-    Order columns such as delivery sequence numbers or timestamps are sparse, so the width is
-    derived from one pass over that single column: the density between its 1st and 99th
-    percentiles (so a few outlying values cannot stretch the buckets) scaled to ``target_rows``.
-    """
+def order_stats(df: DataFrame, col: str | Column) -> tuple[int, int, int]:
+    """(1st percentile, 99th percentile, count) of an order column, in one pass over it."""
     c = (F.col(col) if isinstance(col, str) else col).cast("long")
     qs, n = df.agg(F.percentile_approx(c, [0.01, 0.99], 100), F.count(c)).first()
     if not n or qs is None:
-        return 1
-    if n <= target_rows:
-        return _SINGLE
-    lo, hi = int(qs[0]), int(qs[1])
-    inner = max(1, int(n * 0.98))
-    return max(1, int(math.ceil((hi - lo + 1) * target_rows / inner)))
+        return 0, 0, 0
+    return int(qs[0]), int(qs[1]), int(n)
 
 
-_SINGLE = -1
+def bucket_width(lo: int, hi: int, n: int, target_rows: int = TARGET_BUCKET_ROWS) -> int:
+    """Width of value ranges that hold about ``target_rows`` rows each.
+
+    Order columns such as delivery sequence numbers or timestamps are sparse, so the width is
+    the density between the 1st and 99th percentiles (a few outlying values cannot stretch
+    the buckets) scaled to ``target_rows``.
+    """
+    inner = max(1, int(n * 0.98))
+    return max(1, int(math.ceil((hi - lo + 1) * target_rows / inner)))
 
 
 def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None):
-    """``seq_bucket`` with a width measured on ``df`` (see ``bucket_width``).
+    """``seq_bucket`` with a width measured on ``df``, or ``ONE_BUCKET``.
 
-    Returns ``ONE_BUCKET`` when all of ``df`` fits one bucket; ``running`` then uses a plain
-    window per key, which is the cheaper plan for inputs of at most ``target_rows`` rows.
+    ``ONE_BUCKET`` means all of ``df`` fits one bucket (at most ``target_rows`` rows);
+    ``running`` then uses a plain window per key, the cheaper plan for such inputs.
     """
     target = target_rows or TARGET_BUCKET_ROWS
-    c = (F.col(col) if isinstance(col, str) else col).cast("long")
-    width = bucket_width(df, col, target)
-    if width == _SINGLE:
+    lo, hi, n = order_stats(df, col)
+    if n <= target:
         return ONE_BUCKET
-    return seq_bucket(c, width)
+    c = (F.col(col) if isinstance(col, str) else col).cast("long")
+    return seq_bucket(c, bucket_width(lo, hi, n, target))
 
 
 def bucket_column(bucket) -> Column:
@@ -130,10 +130,11 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
 
     ``bucket`` must not decrease along ``order`` within a key. With ``bucket=None`` the input's
     existing bucket column (from an earlier ``running`` with the same keys) is reused, so the
-    second pass keeps the first pass's partitioning and shuffles no data. With
-    ``null_safe_keys`` null keys form one group, as in SQL ``GROUP BY``; otherwise callers
-    filter null keys out first. An empty ``keys`` gives a running aggregate over the whole
-    input, still parallel by bucket. The output keeps the bucket column.
+    second pass keeps the first pass's partitioning and shuffles no data; ``ONE_BUCKET`` (see
+    ``auto_bucket``) takes the plain window per key. With ``null_safe_keys`` null keys form one
+    group, as in SQL ``GROUP BY``; otherwise callers filter null keys out first. An empty
+    ``keys`` gives a running aggregate over the whole input, parallel by bucket (one task
+    when the input fits one bucket). The output keeps the bucket column.
     """
     keys = list(keys)
     if bucket is ONE_BUCKET:
@@ -166,10 +167,3 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
                    ).alias(a.name) for a in aggs])
     return out
 
-
-def last_before(value: Column, order_key: Column) -> Column:
-    """Aggregate input whose running ``max`` is the latest non-null ``value`` in ``order_key``.
-
-    Use with ``Agg(kind="max", include_current=False)`` and read ``.value`` of the result.
-    """
-    return F.when(value.isNotNull(), F.struct(order_key.alias("k"), value.alias("value")))
