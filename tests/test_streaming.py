@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tests.readings import readings
+from tests.readings import EPOCH, readings
 from tidewater.operators import eventtime
 from tidewater.operators.words import word_count
 from tidewater.sinks import files
@@ -379,3 +379,47 @@ def test_fold_streams_match_batch_jobs_across_restart(spark, data_root, fold_nam
     want = job(spark, data)
     got = spark.read.parquet(f"{root}/out").select(*want.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_histogram_stream_matches_batch(spark, data_root):
+    from tidewater.plans import keyed
+    from tidewater.streaming.folds import histogram_stream
+    data = os.path.join(data_root, "sf0.001")
+    root = _fresh()
+    src = spark.read.parquet(f"{data}/readings.parquet")
+    src.coalesce(1).write.parquet(f"{root}/src")
+    out = _drain(histogram_stream(spark.readStream.schema(src.schema).parquet(f"{root}/src")), root)
+    got = {r.seq: dict(r.counts) for r in out.collect()}
+    want = {r.seq: dict(r.counts) for r in keyed.running_histogram(spark, data).collect()}
+    assert got == want
+
+
+def test_native_window_streams_for_ordered_input(spark):
+    from tidewater.operators.eventtime import counted_windows
+    from tidewater.operators.windows import processing_time_windows
+    from tidewater.streaming.windows import arrival_window_stream, event_time_window_stream
+    root = _fresh()
+    pts = [(1000, 1), (4000, 2), (9000, 3), (12000, 4), (15000, 5), (21000, 6), (100000, 1)]
+    df = readings(spark, pts)
+    stream = _parquet_stream(spark, df, root, len(pts))
+    got = _drain(event_time_window_stream(stream), root, "event")
+    want = counted_windows(df, 10000, 0).where("window_end <= 30000")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    got2 = _drain(arrival_window_stream(stream), root, "arrival")
+    want2 = processing_time_windows(df, ["id"], "arrival", "10 seconds",
+                                    {"vc_sum": F.sum("vc").cast("long")})
+    last_open = F.unix_millis("window_start") >= F.lit(int(EPOCH.timestamp() * 1000) + 100000)
+    want2 = want2.where(~last_open)
+    assert sorted(tuple(r) for r in got2.collect()) == sorted(tuple(r) for r in want2.collect())
+
+
+def test_stream_appends_to_declared_table(spark):
+    from tidewater.sinks.tables import append_stream_to_table, declare_table
+    root = _fresh()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS tw_stream_sink LOCATION '{root}/db'")
+    declare_table(spark, "tw_stream_sink.sensor_sink", "id STRING, ts BIGINT, vc INT")
+    df = readings(spark, [1, None, 3, 4])
+    stream = _parquet_stream(spark, df, root, 2).select("id", "ts", "vc")
+    append_stream_to_table(stream, "tw_stream_sink.sensor_sink", f"{root}/ck")
+    append_stream_to_table(stream, "tw_stream_sink.sensor_sink", f"{root}/ck")
+    assert sorted(r.ts for r in spark.table("tw_stream_sink.sensor_sink").collect()) == [1, 2, 3, 4]

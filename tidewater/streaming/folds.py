@@ -72,6 +72,13 @@ def _topk(k):
     return step
 
 
+def _histogram(st, r):
+    key = str(r["vc"])
+    st["counts"][key] = st["counts"].get(key, 0) + 1
+    keys = list(st["counts"])
+    return st, (r["seq"], r["id"], [int(k) for k in keys], [st["counts"][k] for k in keys])
+
+
 def _count_tumbling(size):
     def step(st, r):
         st["buf"].append(r["vc"])
@@ -113,6 +120,8 @@ RUNNING_EXTREME = Fold("running_extreme", lambda: {"n": 0}, _extreme,
 RUNNING_EXTREME_BY = Fold("running_extreme_by", lambda: {"best": None}, _extreme_by,
                           "seq long, id string, max_seq long, ts long, vc int")
 RUNNING_REDUCE = Fold("running_reduce", lambda: {"acc": None}, _reduce, "seq long, id string, ts long, vc int")
+RUNNING_HISTOGRAM = Fold("running_histogram", lambda: {"counts": {}}, _histogram,
+                         "seq long, id string, levels array<int>, counts array<bigint>")
 RUNNING_TOPK = Fold("running_topk", lambda: {"top": []}, _topk(3), "seq long, id string, top array<int>")
 COUNT_TUMBLING = Fold("count_tumbling", lambda: {"buf": [], "no": 0}, _count_tumbling(5),
                       "id string, window_no long, vcs array<int>, vc_sum long")
@@ -149,6 +158,12 @@ class FoldProcessor(StatefulProcessor):
         pass
 
 
+def histogram_stream(readings: DataFrame) -> DataFrame:
+    """Streaming running histogram per sensor: after each reading, its map from level to count."""
+    out = fold_stream(readings, RUNNING_HISTOGRAM)
+    return out.select("seq", "id", F.map_from_arrays("levels", "counts").alias("counts"))
+
+
 def fold_stream(readings: DataFrame, fold: Fold) -> DataFrame:
     """Run ``fold`` per sensor over a stream of readings (valid readings only), append mode."""
     rows = readings.where(F.col("id").isNotNull() & F.col("vc").isNotNull())
