@@ -155,8 +155,11 @@ def test_dimension_stream_matches_batch_after_restart(spark, data_root):
     db.where("offset < 30").coalesce(1).write.parquet(f"{root}/changes")
     dimension_stream(spark, f"{root}/rules", f"{root}/changes", f"{root}/state", f"{root}/ck", store)
     cfg.where("pos > 10").coalesce(1).write.mode("append").parquet(f"{root}/rules")
-    db.where("offset >= 30").coalesce(1).write.mode("append").parquet(f"{root}/changes")
+    db.where("offset >= 30 and offset < 60").coalesce(1).write.mode("append").parquet(f"{root}/changes")
     dimension_stream(spark, f"{root}/rules", f"{root}/changes", f"{root}/state", f"{root}/ck", store)
+    db.where("offset >= 60").coalesce(1).write.mode("append").parquet(f"{root}/changes")
+    dimension_stream(spark, f"{root}/rules", f"{root}/changes", f"{root}/state", f"{root}/ck", store)
+    assert len(os.listdir(f"{root}/state/latest")) >= 3
     got = sorted(tuple(r) for r in dimension_tables(store, f"{root}/state").collect())
     want = sorted(tuple(r) for r in dim_upsert(spark, data).collect())
     assert got == want

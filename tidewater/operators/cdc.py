@@ -116,19 +116,33 @@ def route_changes(clean: DataFrame, rules: DataFrame) -> DataFrame:
         data.alias("data"), "sink_family")
 
 
+LATEST_FIELDS = ["timestamp", "partition", "offset", "type", "data", "sink_family"]
+
+
+def latest_changes(routed: DataFrame) -> DataFrame:
+    """Per (sink_table, row_key) the last change by (timestamp, partition, offset), with its fields.
+
+    The result can be merged with newer changes by applying ``latest_changes`` to the union.
+    """
+    return (routed.where(F.col("row_key").isNotNull())
+            .groupBy("sink_table", "row_key")
+            .agg(F.max_by(F.struct(*LATEST_FIELDS), F.struct("timestamp", "partition", "offset")).alias("_l"))
+            .select("sink_table", "row_key", "_l.*"))
+
+
+def images_from_latest(latest: DataFrame) -> DataFrame:
+    """Dimension cells from the last change per row key (deletes leave no row)."""
+    family = F.try_element_at(F.filter(F.split(F.col("sink_family"), ","), lambda x: x != ""), F.lit(1))
+    live = latest.where(~F.coalesce(F.col("type") == "delete", F.lit(False)))
+    return (live.select("sink_table", "row_key", family.alias("family"),
+                        F.explode(F.col("data")).alias("qualifier", "value"))
+            .where(F.col("value").isNotNull()))
+
+
 def latest_images(routed: DataFrame) -> DataFrame:
     """Dimension cells: per (sink_table, row_key) the last change by (timestamp, partition, offset).
 
     A delete leaves no row; any other change makes the row equal its data, one cell per
     non-null column in the first non-empty family of the rule.
     """
-    last = (routed.where(F.col("row_key").isNotNull())
-            .groupBy("sink_table", "row_key")
-            .agg(F.max_by(F.struct("type", "data", "sink_family"),
-                          F.struct("timestamp", "partition", "offset")).alias("_l")))
-    family = F.try_element_at(
-        F.filter(F.split(F.col("_l.sink_family"), ","), lambda x: x != ""), F.lit(1))
-    live = last.where(~F.coalesce(F.col("_l.type") == "delete", F.lit(False)))
-    return (live.select("sink_table", "row_key", family.alias("family"),
-                        F.explode(F.col("_l.data")).alias("qualifier", "value"))
-            .where(F.col("value").isNotNull()))
+    return images_from_latest(latest_changes(routed))

@@ -6,10 +6,14 @@ Each micro-batch:
    (malformed messages go to a separate folder), overwriting on replay;
 2. applies the batch's rule changes in ``pos`` order as create and drop actions on the
    dimension tables;
-3. rewrites the live dimension tables touched by the batch from the logs: the latest image
-   per row key, routed with the rules as they stand after all logged rule changes.
-
-Rewriting from the logs makes a replayed or restarted batch leave the same tables.
+3. merges the batch's routed changes into the previous batch's snapshot of the last change
+   per (table, row key), stored under ``latest/batch_id=<n>``; a batch with rule changes
+   rebuilds that snapshot from the logs instead, because routing follows the final rules;
+4. rewrites the live dimension tables touched by the batch from the snapshot.
+
+Each batch reads only the state of the batch before it, so a replayed or restarted batch
+leaves the same tables. Between rule changes a batch costs the size of the dimension tables,
+not of the whole change history.
 """
 
 from __future__ import annotations
@@ -27,12 +31,24 @@ CHANGE_FEED = T.StructType([T.StructField("partition", T.IntegerType()), T.Struc
                             T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.StringType())])
 
 
+LATEST = T.StructType([
+    T.StructField("sink_table", T.StringType()), T.StructField("row_key", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("type", T.StringType()),
+    T.StructField("data", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("sink_family", T.StringType())])
+
+
 def current_images(spark: SparkSession, root: str) -> DataFrame:
-    """Latest dimension cells from the logs: (sink_table, row_key, family, qualifier, value)."""
+    """Latest dimension cells rebuilt from the logs: (sink_table, row_key, family, qualifier, value)."""
+    return cdc.images_from_latest(_latest_from_logs(spark, root))
+
+
+def _latest_from_logs(spark, root):
     rules = _read_log(spark, f"{root}/rule_log", RULE_FEED)
     changes = _read_log(spark, f"{root}/change_log", CHANGE_FEED)
     routed = cdc.route_changes(cdc.clean_changes(cdc.parse_changes(changes)), cdc.final_rules(rules))
-    return cdc.latest_images(routed)
+    return cdc.latest_changes(routed)
 
 
 def _read_log(spark, path, schema):
@@ -68,12 +84,19 @@ def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str
         touched = {r.table_name.split(":", 1)[1] for r in actions.select("table_name").collect()
                    if r.table_name}
         store.apply_actions(actions)
-        touched |= {r.sink_table for r in cdc.route_changes(
-            cdc.clean_changes(parsed), cdc.final_rules(_read_log(spark, f"{root}/rule_log", RULE_FEED)))
-            .select("sink_table").distinct().collect()}
+        rules = cdc.final_rules(_read_log(spark, f"{root}/rule_log", RULE_FEED))
+        routed = cdc.route_changes(cdc.clean_changes(parsed), rules)
+        touched |= {r.sink_table for r in routed.select("sink_table").distinct().collect()}
+        if batch_id > 0 and actions.limit(1).count() == 0:
+            previous = _read_log(spark, batch_folder(f"{root}/latest", batch_id - 1), LATEST)
+            latest = cdc.latest_changes(previous.unionByName(
+                routed.select("sink_table", "row_key", *cdc.LATEST_FIELDS)))
+        else:
+            latest = _latest_from_logs(spark, root)
+        latest.write.mode("overwrite").parquet(batch_folder(f"{root}/latest", batch_id))
         batch.unpersist()
         live = {t for ns, t in store.tables() if ns == namespace}
-        images = current_images(spark, root)
+        images = cdc.images_from_latest(_read_log(spark, batch_folder(f"{root}/latest", batch_id), LATEST))
         for table in sorted(touched & live):
             store.write_cells(namespace, table, images.where(F.col("sink_table") == table)
                               .withColumn("version", F.lit(batch_id).cast("long")))
