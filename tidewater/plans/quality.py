@@ -1,4 +1,5 @@
-"""Data-quality jobs over the readings stream: per-sensor quality, re-deliveries, gateway gaps."""
+"""Data-quality and monitoring jobs over the readings stream: per-sensor quality, re-deliveries,
+gateway gaps, hourly level summaries and hourly threshold alerts."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.eventtime import MAX_BEFORE, with_max_before
+from tidewater.operators.joins import asof_threshold_join
 from tidewater.operators.scan import BUCKET, Agg, auto_bucket, running
 from tidewater.session import read_table
 
@@ -97,3 +99,53 @@ SELECT gateway, CAST(max_gap // 1000 AS BIGINT) AS max_gap_ms, make_timestamp(la
        (SELECT max(last_us) FROM p) - last_us > 3600000000 AS silent
 FROM p
 """
+
+
+HOUR_MS = 3_600_000
+
+
+def sensor_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and event-time hour: count, min, max and mean level of plausible readings.
+
+    Readings with a missing level, the error code -1 or the spike value 99999 are left out.
+    Output: id, hour_start (epoch ms), cnt, vc_min, vc_max, vc_avg.
+    """
+    rows = read_table(spark, data_dir, "readings").where(
+        F.col("id").isNotNull() & F.col("vc").isNotNull() & ~F.col("vc").isin(ERROR_CODE, SPIKE))
+    hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(HOUR_MS))
+    return rows.groupBy("id", hour.alias("hour_start")).agg(
+        F.count("*").alias("cnt"), F.min("vc").alias("vc_min"), F.max("vc").alias("vc_max"),
+        F.avg("vc").alias("vc_avg"))
+
+
+SENSOR_HOURLY_LEVELS_SQL = """
+SELECT id, ts - ((ts % 3600000) + 3600000) % 3600000 AS hour_start, count(*) AS cnt, min(vc) AS vc_min,
+       max(vc) AS vc_max, avg(vc) AS vc_avg
+FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL AND vc NOT IN (-1, 99999)
+GROUP BY id, ts - ((ts % 3600000) + 3600000) % 3600000
+"""
+
+
+def threshold_alert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival hour: readings above the alert threshold in force and the sensors raising them.
+
+    The threshold in force comes from the as-of join against the threshold stream (0 before the
+    first one). Output: hour_start (TIMESTAMP), alerts, sensors (distinct non-null ids).
+    """
+    readings = read_table(spark, data_dir, "readings").where(F.col("vc").isNotNull()).select(
+        "seq", "id", "vc", "arrival")
+    rules = read_table(spark, data_dir, "thresholds").where(F.col("vc").isNotNull()).select(
+        "rule_id", "arrival", "vc")
+    alerts = asof_threshold_join(readings, rules).where(F.col("vc") > F.col("threshold"))
+    return (alerts.groupBy(F.date_trunc("hour", "arrival").alias("hour_start"))
+            .agg(F.count("*").alias("alerts"), F.countDistinct("id").alias("sensors")))
+
+
+THRESHOLD_ALERT_HOURLY_SQL = """
+WITH t AS (SELECT arrival, arg_max(vc, rule_id) AS vc FROM thresholds WHERE vc IS NOT NULL GROUP BY arrival),
+r AS (SELECT seq, id, vc, arrival FROM readings WHERE vc IS NOT NULL),
+j AS (SELECT r.id, r.arrival, r.vc, coalesce(t.vc, 0) AS threshold FROM r ASOF LEFT JOIN t ON r.arrival > t.arrival)
+SELECT make_timestamp(CAST(floor(epoch_us(arrival) / 3600000000) * 3600000000 AS BIGINT)) AS hour_start,
+       count(*) AS alerts, count(DISTINCT id) AS sensors
+FROM j WHERE vc > threshold GROUP BY 1
+"""
