@@ -137,7 +137,9 @@ def threshold_alert_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "thresholds").where(F.col("vc").isNotNull()).select(
         "rule_id", "arrival", "vc")
     alerts = asof_threshold_join(readings, rules).where(F.col("vc") > F.col("threshold"))
-    return (alerts.groupBy(F.date_trunc("hour", "arrival").alias("hour_start"))
+    us = F.unix_micros("arrival")
+    hour = F.timestamp_micros(us - F.pmod(us, F.lit(HOUR_MS * 1000)))
+    return (alerts.groupBy(hour.alias("hour_start"))
             .agg(F.count("*").alias("alerts"), F.countDistinct("id").alias("sensors")))
 
 
