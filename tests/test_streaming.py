@@ -426,3 +426,22 @@ def test_stream_appends_to_declared_table(spark):
     append_stream_to_table(stream, "tw_stream_sink.sensor_sink", f"{root}/ck")
     append_stream_to_table(stream, "tw_stream_sink.sensor_sink", f"{root}/ck")
     assert sorted(r.ts for r in spark.table("tw_stream_sink.sensor_sink").collect()) == [1, 2, 3, 4]
+
+
+def test_routes_written_in_one_pass_batch_and_stream(spark):
+    import glob
+    from tidewater.operators.transforms import route, write_routes
+    from tidewater.streaming.jobs import routes_stream
+    root = _fresh()
+    df = readings(spark, [("sensor_1", 1, 10), ("sensor_2", 2, 20), (None, 3, 30), ("x", 4, 10)])
+    tagged = route(df, [("sensor_1", F.col("id") == "sensor_1"), ("sensor_2", F.col("id") == "sensor_2")])
+    write_routes(tagged, f"{root}/batch")
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{root}/batch/route=*")) == [
+        "route=main", "route=sensor_1", "route=sensor_2"]
+    back = spark.read.parquet(f"{root}/batch")
+    assert sorted((r.seq, r.route) for r in back.collect()) == [
+        (1, "sensor_1"), (2, "sensor_2"), (3, "main"), (4, "main")]
+    stream = _parquet_stream(spark, df, root, 2)
+    routes_stream(route(stream, [("warn", F.col("vc") == 10)]), f"{root}/stream", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/stream")
+    assert sorted((r.seq, r.route) for r in got.collect()) == [(1, "warn"), (2, "main"), (3, "main"), (4, "warn")]

@@ -111,3 +111,13 @@ def late_rows_stream(spark: SparkSession, source: str, schema: T.StructType, out
 
     writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger)
+
+
+def routes_stream(tagged: DataFrame, path: str, checkpoint: str, name: str = "route",
+                  trigger: dict | None = None):
+    """Write a stream of routed rows, every route in the same pass, one folder per route."""
+    query = (tagged.writeStream.format("parquet").partitionBy(name).option("path", path)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
+    return query
