@@ -7,7 +7,7 @@ changes to dimension tables; each dimension row ends as its latest image.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,23 @@ def latest_changes(routed: DataFrame) -> DataFrame:
             .select("sink_table", "row_key", "_l.*"))
 
 
+def image_history(routed: DataFrame) -> DataFrame:
+    """Every image each dimension row held, with the interval it was current.
+
+    Per (sink_table, row_key), changes in (timestamp, partition, offset) order; an image is
+    current from its change's timestamp until the next change's (null while current). A delete
+    ends the row: it appears with ``deleted`` true and no data. A message delivered twice (same
+    partition and offset) counts once. Groups are one row key's changes.
+    """
+    order = Window.partitionBy("sink_table", "row_key").orderBy("timestamp", "partition", "offset")
+    rows = routed.where(F.col("row_key").isNotNull()).dropDuplicates(["partition", "offset"])
+    deleted = F.coalesce(F.col("type") == "delete", F.lit(False))
+    return rows.select(
+        "sink_table", "row_key", F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(order).alias("valid_to"), "partition", "offset",
+        deleted.alias("deleted"), F.when(~deleted, F.col("data")).alias("data"))
+
+
 def images_from_latest(latest: DataFrame) -> DataFrame:
     """Dimension cells from the last change per row key (deletes leave no row)."""
     family = F.try_element_at(F.filter(F.split(F.col("sink_family"), ","), lambda x: x != ""), F.lit(1))

@@ -119,6 +119,23 @@ def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "sink_table", "row_key", "family", "qualifier", "value")
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image each dimension row held and when it was current, routed by the final rules."""
+    return cdc.image_history(_routed(spark, data_dir)).select(
+        "sink_table", "row_key", "valid_from", "valid_to", "partition", "offset", "deleted", "data")
+
+
+DIMENSION_HISTORY_SQL = _ROUTED + """
+SELECT sink_table, row_key, make_timestamp(epoch_us("timestamp")) AS valid_from,
+       make_timestamp(epoch_us(lead("timestamp") OVER (PARTITION BY sink_table, row_key
+                                ORDER BY "timestamp", "partition", "offset"))) AS valid_to,
+       "partition", "offset", coalesce(type = 'delete', false) AS deleted,
+       CASE WHEN coalesce(type = 'delete', false) THEN NULL ELSE data END AS data
+FROM (SELECT * FROM routed WHERE row_key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY "partition") = 1)
+"""
+
+
 def dimension_load(spark: SparkSession, data_dir: str, namespace: str = "dim") -> DataFrame:
     """The dimension job in batch: sync tables from the rule feed, then load the latest images.
 
