@@ -121,12 +121,12 @@ def test_asof_threshold_join(spark):
 
 
 def test_words(spark):
-    lines = spark.createDataFrame([(1, "hello world"), (2, "hello flink"), (3, "hello java")],
+    lines = spark.createDataFrame([(1, "hello world"), (2, "hello river"), (3, "hello lake")],
                                   "line_id long, line string")
     counts = {r.word: r.cnt for r in words.word_count(lines).collect()}
-    assert counts == {"hello": 3, "world": 1, "flink": 1, "java": 1}
+    assert counts == {"hello": 3, "world": 1, "river": 1, "lake": 1}
     lat = words.split_words_lateral(spark.createDataFrame(
-        [(1, "hello flink"), (2, "hello world hi"), (3, "hello java"), (4, "  ")], "line_id long, line string"))
+        [(1, "hello river"), (2, "hello world hi"), (3, "hello lake"), (4, "  ")], "line_id long, line string"))
     assert sorted((r.line_id, r.word_len) for r in lat.collect()) == [
         (1, 5), (1, 5), (2, 2), (2, 5), (2, 5), (3, 4), (3, 5), (4, None)]
 
