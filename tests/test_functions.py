@@ -96,3 +96,12 @@ def test_parse_object_keeps_numbers_as_written():
     obj = parse_object('{"a": 1.50, "b": 1e5, "c": -0}')
     assert obj == {"a": "1.50", "b": "1e5", "c": "-0"}
     assert json.loads('{"a": 1}') == {"a": 1}
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from tidewater.session import scale_conf
+    small = scale_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * 2**40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)

@@ -20,6 +20,25 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 128 << 20, max_split_bytes: int = 256 << 20,
+               min_partitions: int = 200) -> dict:
+    """Shuffle and scan settings for an input of ``input_bytes`` (compressed Parquet).
+
+    Shuffles start with one partition per ``partition_bytes`` of input (at least
+    ``min_partitions``) and adaptive execution merges the small ones at run time; file splits
+    stay at ``max_split_bytes`` so a task's input fits executor memory; skewed join partitions
+    over five times the median are split.
+    """
+    initial = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def build_session(app: str = "tidewater", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the operators are tuned for."""
