@@ -445,3 +445,20 @@ def test_routes_written_in_one_pass_batch_and_stream(spark):
     routes_stream(route(stream, [("warn", F.col("vc") == 10)]), f"{root}/stream", f"{root}/ck")
     got = spark.read.parquet(f"{root}/stream")
     assert sorted((r.seq, r.route) for r in got.collect()) == [(1, "warn"), (2, "main"), (3, "main"), (4, "warn")]
+
+
+def test_compacted_counts_equal_full_history(spark):
+    from tidewater.streaming.sinks import compact, latest_with_snapshot
+    root = _fresh()
+    src, ck, sink, snap = f"{root}/src", f"{root}/ck", f"{root}/sink", f"{root}/snap"
+    # Lines made up for the test.
+    df = spark.createDataFrame([(i, "f", t) for i, t in enumerate(["a b", "b c", "a", "c c", "d"])],
+                               "line_id long, source string, line string")
+    df.where("line_id < 3").coalesce(1).write.parquet(src)
+    jobs.word_count_stream(spark, src, ck, sink)
+    compact(spark, sink, snap, ["word"], ["cnt"])
+    df.where("line_id >= 3").coalesce(1).write.mode("append").parquet(src)
+    jobs.word_count_stream(spark, src, ck, sink)
+    got = {r.word: r.cnt for r in latest_with_snapshot(spark, sink, snap, ["word"], ["cnt"]).collect()}
+    assert got == {r.word: r.cnt for r in jobs.word_counts(spark, sink).collect()} == {
+        "a": 2, "b": 2, "c": 3, "d": 1}

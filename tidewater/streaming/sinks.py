@@ -34,3 +34,28 @@ def latest_per_key(spark: SparkSession, root: str, keys: Sequence[str], values:
     rows = read_batches(spark, root)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, root: str, snapshot_root: str, keys: Sequence[str],
+            values: Sequence[str]) -> int:
+    """Write the latest value of every key, as of the newest batch, to ``snapshot_root``.
+
+    The snapshot is stored under ``upto=<batch id>``; ``latest_with_snapshot`` reads it plus only
+    the batches written after it. Returns the batch id the snapshot covers.
+    """
+    upto = read_batches(spark, root).agg(F.max("batch_id")).first()[0]
+    latest = latest_per_key(spark, root, keys, values)
+    latest.write.mode("overwrite").parquet(f"{snapshot_root.rstrip('/')}/upto={upto}")
+    return upto
+
+
+def latest_with_snapshot(spark: SparkSession, root: str, snapshot_root: str, keys: Sequence[str],
+                         values: Sequence[str]) -> DataFrame:
+    """Latest value per key from the newest snapshot and the batches written after it."""
+    snaps = spark.read.parquet(snapshot_root)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.where(F.col("upto") == upto).select(*keys, *values, F.lit(upto).cast("long").alias("batch_id"))
+    newer = read_batches(spark, root).where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return (base.unionByName(newer).groupBy(*keys).agg(latest)
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
