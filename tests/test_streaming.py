@@ -196,9 +196,9 @@ def test_kafka_sensor_stream_matches_batch(spark, sf001):
     # Retries are re-sent later, so first-seen equals earliest here when fed in time order.
     first, rest = msgs.where("timestamp < '2026-03-05'"), msgs.where("timestamp >= '2026-03-05'")
     first.coalesce(1).write.parquet(f"{root}/log")
-    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck", "30 days")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck")
     rest.coalesce(1).write.mode("append").parquet(f"{root}/log")
-    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck", "30 days")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck")
     got = read_batches(spark, f"{root}/good").drop("batch_id")
     want = kafka_sensor_ingest(spark, sf001)
     assert got.count() == want.count()

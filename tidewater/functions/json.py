@@ -25,36 +25,60 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def _text(v):
-    """JSON value as text: strings and numbers as written, null as None, others as JSON."""
-    if v is None or isinstance(v, str):
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _json(v) -> str:
+    """A parsed value as compact JSON, numbers as written."""
+    if isinstance(v, _Number):
         return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
+def _text(v):
+    """JSON value as text: strings and numbers as written, null as None, others as JSON.
+
+    A surrogate without its pair is not a character and becomes U+FFFD.
+    """
+    if v is None:
+        return None
+    text = v if isinstance(v, str) else _json(v)
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def parse_object(text: str | None):
-    """The JSON object in ``text``, or None when it is not exactly one strict JSON object."""
+    """The JSON object in ``text``, or None when it is not exactly one strict JSON object.
+
+    Values nested too deeply to read are malformed too.
+    """
     if text is None:
         return None
     try:
-        obj = json.loads(text, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-    except ValueError:
+        obj = json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
 
 
+def change_fields(text: str | None) -> tuple:
+    """``(ok, table, type, data)`` of one message; all but ``ok`` are None if it is malformed."""
+    obj = parse_object(text)
+    if obj is None:
+        return False, None, None, None
+    data = obj.get("data")
+    try:
+        return True, _text(obj.get("table")), _text(obj.get("type")), (
+            {_text(k): _text(v) for k, v in data.items()} if isinstance(data, dict) else None)
+    except RecursionError:
+        return False, None, None, None
+
+
 @F.pandas_udf(CHANGE_TYPE)
 def parse_change(values: pd.Series) -> pd.DataFrame:
     """Strictly parse change messages: ``ok``, the ``table`` and ``type`` texts and ``data``."""
-    oks, tables, types, datas = [], [], [], []
-    for text in values:
-        obj = parse_object(text)
-        ok = obj is not None
-        oks.append(ok)
-        tables.append(_text(obj.get("table")) if ok else None)
-        types.append(_text(obj.get("type")) if ok else None)
-        data = obj.get("data") if ok else None
-        datas.append({k: _text(v) for k, v in data.items()} if isinstance(data, dict) else None)
-    return pd.DataFrame({"ok": oks, "table": tables, "type": types, "data": datas})
+    return pd.DataFrame([change_fields(text) for text in values], columns=["ok", "table", "type", "data"])

@@ -85,10 +85,11 @@ java_hash.__doc__ = "Java string hash as an Arrow-batched function (faster than
 
 def split_fields(line) -> Column:
     """Comma-separated fields as Java's ``line.split(",")``: trailing empty fields are dropped."""
-    return F.split(F.regexp_replace(_c(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_c(line), r",+\z", ""), ",", -1)
 
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+#: ``\z`` is the very end of the text; ``$`` would also match before a final line break.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_long(text) -> Column:

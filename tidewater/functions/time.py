@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import re
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -11,15 +13,18 @@ def epoch_ms(ts) -> Column:
     return F.unix_millis(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def utc_format(ts, fmt: str, spark: SparkSession | None = None) -> Column:
-    """Format a TIMESTAMP as UTC wall-clock text.
+#: Where each part of a format stands in ``yyyy-MM-dd HH:mm:ss``.
+_PARTS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+
+
+def utc_format(ts, fmt: str) -> Column:
+    """Format a TIMESTAMP as UTC wall-clock text, for formats of yyyy, MM, dd, HH, mm and ss.
 
-    ``date_format`` renders in the session time zone, so the instant is first shifted by that
-    zone's offset; in a UTC session the shift is the identity.
+    The instant is counted from 1970 on a clock without a zone, so the session's time zone and its
+    clock changes have no part in it.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    spark = spark or SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    if zone in ("UTC", "Z", "Etc/UTC", "GMT", "+00:00"):
-        return F.date_format(ts, fmt)
-    return F.date_format(F.to_utc_timestamp(ts, zone), fmt)
+    seconds = (F.floor(F.unix_micros(ts) / 1_000_000)).cast("decimal(18,6)")
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    pieces = re.findall("|".join(_PARTS) + r"|[^yMdHms]+", fmt)
+    return F.concat(*[F.substring(text, *_PARTS[p]) if p in _PARTS else F.lit(p) for p in pieces])

@@ -54,7 +54,9 @@ class JsonLinesWriter:
     """A writer recording rows as JSON lines, one file per task and epoch, under ``folder``.
 
     It uses ``pyarrow.fs`` so the folder may be local or on shared storage. The first line of
-    a file records the open (task index) and the last one the close, for auditing.
+    a file records the open (task index) and the last one the close, for auditing. Rows go to a
+    hidden file that gets its fixed name, one for each task and epoch, when the task succeeds. A
+    failed attempt leaves nothing and a repeated one replaces the file, so each row is there once.
     """
 
     def __init__(self, folder: str):
@@ -63,11 +65,13 @@ class JsonLinesWriter:
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         from pyarrow import fs
-        filesystem, base = fs.FileSystem.from_uri(self.folder) if "://" in self.folder else (
-            fs.LocalFileSystem(), self.folder.removeprefix("file:"))
-        filesystem.create_dir(base, recursive=True)
-        name = f"{base}/part-{partition_id:05d}-{epoch_id}-{uuid.uuid4().hex}.jsonl"
-        self.stream = filesystem.open_output_stream(name)
+        folder = self.folder.replace("s3a://", "s3://", 1)
+        self.files, base = fs.FileSystem.from_uri(folder) if "://" in folder else (
+            fs.LocalFileSystem(), folder.removeprefix("file:"))
+        self.files.create_dir(base, recursive=True)
+        self.name = f"{base}/part-{partition_id:05d}-{epoch_id}.jsonl"
+        self.hidden = f"{base}/.part-{partition_id:05d}-{epoch_id}-{uuid.uuid4().hex}"
+        self.stream = self.files.open_output_stream(self.hidden)
         self._emit({"_event": "open", "_task": partition_id})
         self.task = partition_id
         return True
@@ -84,3 +88,7 @@ class JsonLinesWriter:
             self._emit({"_event": "close", "_task": self.task, "_error": None if error is None else str(error)})
             self.stream.close()
             self.stream = None
+            if error is None:
+                self.files.move(self.hidden, self.name)
+            else:
+                self.files.delete_file(self.hidden)

@@ -79,12 +79,11 @@ def deliver_once(records: DataFrame, id_col: str = "msg_id") -> DataFrame:
     return chosen.unionByName(records.where(F.col(id_col).isNull()))
 
 
-def deliver_once_stream(records: DataFrame, id_col: str = "msg_id",
-                        retry_horizon: str = "1 hour") -> DataFrame:
+def deliver_once_stream(records: DataFrame, id_col: str = "msg_id") -> DataFrame:
     """Streaming deduplication by message id: the first record seen of each id is kept.
 
-    Seen ids are kept in the checkpointed state for ``retry_horizon`` of producer time, so a
-    restarted query still drops retries of ids it delivered before the stop.
+    Seen ids stay in the checkpointed state, without a time limit: a message may arrive any time
+    after it was produced, and so may its retry, also after a restart. The state takes one entry
+    for each id, spread over the shuffle partitions.
     """
-    with_id = records.where(F.col(id_col).isNotNull()).withWatermark("timestamp", retry_horizon)
-    return with_id.dropDuplicatesWithinWatermark([id_col])
+    return records.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])

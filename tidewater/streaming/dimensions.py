@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators import cdc
 from tidewater.sinks.cell_tables import CellTables
-from tidewater.streaming.sinks import batch_folder
+from tidewater.streaming.sinks import batch_folder, read_or_empty
 
 RULE_FEED = T.StructType([T.StructField("pos", T.LongType()), T.StructField("value", T.StringType())])
 CHANGE_FEED = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -45,19 +45,12 @@ def current_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_from_logs(spark, root):
-    rules = _read_log(spark, f"{root}/rule_log", RULE_FEED)
-    changes = _read_log(spark, f"{root}/change_log", CHANGE_FEED)
+    rules = read_or_empty(spark, f"{root}/rule_log", RULE_FEED)
+    changes = read_or_empty(spark, f"{root}/change_log", CHANGE_FEED)
     routed = cdc.route_changes(cdc.clean_changes(cdc.parse_changes(changes)), cdc.final_rules(rules))
     return cdc.latest_changes(routed)
 
 
-def _read_log(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str, root: str,
                      checkpoint: str, store: CellTables, namespace: str = "dim",
                      trigger: dict | None = None):
@@ -84,11 +77,11 @@ def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str
         touched = {r.table_name.split(":", 1)[1] for r in actions.select("table_name").collect()
                    if r.table_name}
         store.apply_actions(actions)
-        rules = cdc.final_rules(_read_log(spark, f"{root}/rule_log", RULE_FEED))
+        rules = cdc.final_rules(read_or_empty(spark, f"{root}/rule_log", RULE_FEED))
         routed = cdc.route_changes(cdc.clean_changes(parsed), rules)
         touched |= {r.sink_table for r in routed.select("sink_table").distinct().collect()}
         if batch_id > 0 and actions.limit(1).count() == 0:
-            previous = _read_log(spark, batch_folder(f"{root}/latest", batch_id - 1), LATEST)
+            previous = read_or_empty(spark, batch_folder(f"{root}/latest", batch_id - 1), LATEST)
             latest = cdc.latest_changes(previous.unionByName(
                 routed.select("sink_table", "row_key", *cdc.LATEST_FIELDS)))
         else:
@@ -96,7 +89,7 @@ def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str
         latest.write.mode("overwrite").parquet(batch_folder(f"{root}/latest", batch_id))
         batch.unpersist()
         live = {t for ns, t in store.tables() if ns == namespace}
-        images = cdc.images_from_latest(_read_log(spark, batch_folder(f"{root}/latest", batch_id), LATEST))
+        images = cdc.images_from_latest(read_or_empty(spark, batch_folder(f"{root}/latest", batch_id), LATEST))
         for table in sorted(touched & live):
             store.write_cells(namespace, table, images.where(F.col("sink_table") == table)
                               .withColumn("version", F.lit(batch_id).cast("long")))
@@ -112,7 +105,7 @@ def dimension_tables(store: CellTables, root: str, namespace: str = "dim") -> Da
 
     Tables left behind by a renamed rule keep their old cells but are not part of the result.
     """
-    rules = cdc.final_rules(_read_log(store.spark, f"{root}/rule_log", RULE_FEED))
+    rules = cdc.final_rules(read_or_empty(store.spark, f"{root}/rule_log", RULE_FEED))
     targets = {r.sink_table for r in rules.select("sink_table").collect()}
     parts = [store.read_cells(namespace, t).withColumn("sink_table", F.lit(t))
              for ns, t in sorted(store.tables()) if ns == namespace and t in targets]

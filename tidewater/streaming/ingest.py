@@ -17,16 +17,16 @@ KEEP = ("topic", "partition", "offset", "msg_id")
 
 
 def kafka_sensor_stream(spark: SparkSession, log_path: str, readings_root: str, rejects_root: str,
-                        checkpoint: str, retry_horizon: str = "1 hour", trigger: dict | None = None):
+                        checkpoint: str, trigger: dict | None = None):
     """Consume topic records, drop retried message ids, parse values into readings.
 
-    Seen message ids stay in the checkpointed state for ``retry_horizon`` of producer time, so
-    a restart does not deliver a retry of an id it already stored. Parsed readings and
+    Seen message ids stay in the checkpointed state, so a restart does not deliver a retry of an id
+    it already stored, and no message is too late. Parsed readings and
     unparsable records go to their own batch-id folders, overwritten on replay.
     """
     records = (kafka.stream_topic_log(spark, log_path).where(F.col("value").isNotNull())
                .withColumn("msg_id", kafka.message_id("headers")))
-    once = kafka.deliver_once_stream(records, retry_horizon=retry_horizon).unionByName(
+    once = kafka.deliver_once_stream(records).unionByName(
         records.where(F.col("msg_id").isNull()))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -91,11 +91,10 @@ def late_rows_stream(spark: SparkSession, source: str, schema: T.StructType, out
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        try:
+        start = None
+        if batch_id:
             marks = s.read.parquet(marks_root).where(F.col("batch_id") < batch_id)
             start = marks.agg(F.max("high")).first()[0]
-        except Exception:
-            start = None
         valid = batch.where(F.col("id").isNotNull() & F.col("vc").isNotNull()).select(
             "seq", "id", "ts", "vc")
         marked = with_max_before(valid).withColumn(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.eventtime import MAX_BEFORE, with_max_before
 from tidewater.operators.windows import tumbling_start
-from tidewater.streaming.sinks import batch_folder
+from tidewater.streaming.sinks import batch_folder, read_or_empty
 
 STATE = T.StructType([T.StructField(n, t) for n, t in [
     ("id", T.StringType()), ("window_start", T.LongType()), ("on_cnt", T.LongType()),
@@ -27,11 +27,11 @@ STATE = T.StructType([T.StructField(n, t) for n, t in [
 FIRING_COLS = ["id", "window_start", "window_end", "fire_no", "cnt", "vc_sum"]
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+def _state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What the batch before ``batch_id`` left; only the first batch has none."""
+    if batch_id == 0:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, batch_id - 1))
 
 
 def late_window_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
@@ -42,10 +42,9 @@ def late_window_stream(spark: SparkSession, source: str, schema: T.StructType, r
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        marks = _read(s, batch_folder(f"{root}/marks", batch_id - 1), T.StructType(
-            [T.StructField("high", T.LongType())]))
+        marks = _state(s, f"{root}/marks", batch_id, T.StructType([T.StructField("high", T.LongType())]))
         start = marks.agg(F.max("high")).first()[0]
-        state = _read(s, batch_folder(f"{root}/windows", batch_id - 1), STATE)
+        state = _state(s, f"{root}/windows", batch_id, STATE)
         valid = batch.where(F.col("id").isNotNull() & F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
         marked = (with_max_before(valid)
                   .withColumn(MAX_BEFORE, F.greatest(F.col(MAX_BEFORE), F.lit(start).cast("long")))
@@ -57,8 +56,9 @@ def late_window_stream(spark: SparkSession, source: str, schema: T.StructType, r
         marked.where(too_late).select("seq", "id", "ts", "vc").write.mode("overwrite").parquet(
             batch_folder(f"{root}/late", batch_id))
 
-        on_time = (marked.where(~late).groupBy("id", "window_start")
-                   .agg(F.count("*").alias("b_cnt"), F.sum("vc").cast("long").alias("b_sum")))
+        # Windows that only late rows reach are part of the state too, with nothing on time.
+        on_time = (marked.where(~too_late).groupBy("id", "window_start")
+                   .agg(F.count_if(~late).alias("b_cnt"), F.sum(F.when(~late, F.col("vc"))).cast("long").alias("b_sum")))
         merged = (state.join(on_time, ["id", "window_start"], "full")
                   .select("id", "window_start",
                           (F.coalesce("on_cnt", F.lit(0)) + F.coalesce("b_cnt", F.lit(0))).alias("on_cnt"),
@@ -108,10 +108,7 @@ def late_window_stream(spark: SparkSession, source: str, schema: T.StructType, r
 
 def flush_windows(spark: SparkSession, root: str, size: int = 10_000) -> DataFrame:
     """Firings due at end of input: open windows with on-time rows that never fired."""
-    try:
-        latest = spark.read.schema(STATE.add("batch_id", T.LongType())).parquet(f"{root}/windows")
-    except Exception:
-        return spark.createDataFrame([], "id string, window_start long, window_end long, fire_no int, cnt long, vc_sum long")
+    latest = read_or_empty(spark, f"{root}/windows", T.StructType([*STATE.fields, T.StructField("batch_id", T.LongType())]))
     last = latest.agg(F.max("batch_id")).first()[0]
     state = latest.where(F.col("batch_id") == last)
     return state.where(~F.col("fired") & (F.col("on_cnt") > 0)).select(

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -59,3 +61,16 @@ def latest_with_snapshot(spark: SparkSession, root: str, snapshot_root: str, key
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return (base.unionByName(newer).groupBy(*keys).agg(latest)
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files under ``path``, or no rows if it was never written.
+
+    Any other failure to read is raised: taking it for an empty state would lose data.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
