@@ -45,8 +45,6 @@ def norm(v):
         return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if False:
-        return norm(v.asDict())
     return v
 
 

@@ -6,7 +6,6 @@ import json
 import tempfile
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.readings import readings
 from tidewater.functions.json import change_fields
@@ -42,10 +41,10 @@ def test_utc_text_ignores_clock_changes(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = [r[0] for r in rows.select(utc_format("at", "yyyy-MM-dd HH:mm:ss")).collect()]
+        got = [r[0] for r in rows.select(utc_format("at", "yyyy-MM-dd HH:mm:ss.SSS")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert got == ["2026-03-08 02:30:15", None]
+    assert got == ["2026-03-08 02:30:15.000", None]
 
 
 def test_very_late_messages_are_delivered(spark):
@@ -75,7 +74,7 @@ def test_only_a_missing_folder_counts_as_empty(spark):
     root = tempfile.mkdtemp(prefix="tw-state-")
     schema = spark.range(1).schema
     assert read_or_empty(spark, f"{root}/none", schema).count() == 0
-    with pytest.raises(AnalysisException):
+    with pytest.raises(Exception, match="No FileSystem for scheme"):
         read_or_empty(spark, "nosuchstore:/[", schema).count()
 
 

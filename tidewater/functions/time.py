@@ -18,7 +18,7 @@ _PARTS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15,
 
 
 def utc_format(ts, fmt: str) -> Column:
-    """Format a TIMESTAMP as UTC wall-clock text, for formats of yyyy, MM, dd, HH, mm and ss.
+    """Format a TIMESTAMP as UTC wall-clock text, for formats of yyyy, MM, dd, HH, mm, ss and SSS.
 
     The instant is counted from 1970 on a clock without a zone, so the session's time zone and its
     clock changes have no part in it.
@@ -26,5 +26,7 @@ def utc_format(ts, fmt: str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     seconds = (F.floor(F.unix_micros(ts) / 1_000_000)).cast("decimal(18,6)")
     text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
-    pieces = re.findall("|".join(_PARTS) + r"|[^yMdHms]+", fmt)
-    return F.concat(*[F.substring(text, *_PARTS[p]) if p in _PARTS else F.lit(p) for p in pieces])
+    parts = {part: F.substring(text, *place) for part, place in _PARTS.items()}
+    parts["SSS"] = F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0")
+    pieces = re.findall("|".join(parts) + r"|[^yMdHmsS]+", fmt)
+    return F.concat(*[parts.get(piece, F.lit(piece)) for piece in pieces])

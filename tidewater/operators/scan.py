@@ -12,8 +12,7 @@ order column is also cut into buckets (ranges of ``seq``, of time, ...):
 
 The only window over raw rows is partitioned by (key, bucket), so no task holds more than one
 bucket of one key. The data itself is shuffled once, by (key, bucket); later steps that keep
-the same keys and the bucket column reuse that partitioning. An input that fits in one bucket
-(``ONE_BUCKET``) needs no carry and takes the plain window per key.
+the same keys and the bucket column reuse that partitioning.
 
 Aggregates must be mergeable: sum, count, max and min (of any orderable type, structs
 included, so "the row holding the largest value" and "the latest value" are max of a struct).
@@ -36,16 +35,6 @@ BUCKET = "_bucket"
 TARGET_BUCKET_ROWS = 1 << 20
 
 
-class _OneBucket:
-    """Marker: the whole input fits one bucket, so no carry is needed."""
-
-    def __repr__(self) -> str:
-        return "ONE_BUCKET"
-
-
-ONE_BUCKET = _OneBucket()
-
-
 @dataclass(frozen=True)
 class Agg:
     """One running aggregate: ``kind`` of ``expr`` over the key's rows so far."""
@@ -86,28 +75,11 @@ def bucket_width(lo: int, hi: int, n: int, target_rows: int = TARGET_BUCKET_ROWS
     return max(1, int(math.ceil((hi - lo + 1) * target_rows / inner)))
 
 
-def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None):
-    """``seq_bucket`` with a width measured on ``df``, or ``ONE_BUCKET``.
-
-    ``ONE_BUCKET`` means all of ``df`` fits one bucket (at most ``target_rows`` rows);
-    ``running`` then uses a plain window per key, the cheaper plan for such inputs.
-    """
+def auto_bucket(df: DataFrame, col: str | Column, target_rows: int | None = None) -> Column:
+    """``seq_bucket`` with a width measured on ``df``, for about ``target_rows`` rows a bucket."""
     target = target_rows or TARGET_BUCKET_ROWS
-    lo, hi, n = order_stats(df, col)
-    if n <= target:
-        return ONE_BUCKET
     c = (F.col(col) if isinstance(col, str) else col).cast("long")
-    return seq_bucket(c, bucket_width(lo, hi, n, target))
-
-
-def bucket_column(bucket) -> Column:
-    """The bucket as a column (``ONE_BUCKET`` is the constant 0)."""
-    return F.lit(0).cast("long") if bucket is ONE_BUCKET else bucket
-
-
-def again(bucket):
-    """The bucket argument for a second ``running`` pass over the first pass's output."""
-    return bucket if bucket is ONE_BUCKET else None
+    return seq_bucket(c, bucket_width(*order_stats(df, col), target))
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
@@ -130,21 +102,11 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
 
     ``bucket`` must not decrease along ``order`` within a key. With ``bucket=None`` the input's
     existing bucket column (from an earlier ``running`` with the same keys) is reused, so the
-    second pass keeps the first pass's partitioning and shuffles no data; ``ONE_BUCKET`` (see
-    ``auto_bucket``) takes the plain window per key. With ``null_safe_keys`` null keys form one
+    second pass keeps the first pass's partitioning and shuffles no data. With ``null_safe_keys`` null keys form one
     group, as in SQL ``GROUP BY``; otherwise callers filter null keys out first. An empty
-    ``keys`` gives a running aggregate over the whole input, parallel by bucket (one task
-    when the input fits one bucket). The output keeps the bucket column.
+    ``keys`` gives a running aggregate over the whole input, parallel by bucket. The output keeps the bucket column.
     """
     keys = list(keys)
-    if bucket is ONE_BUCKET:
-        data = df if BUCKET in df.columns else df.withColumn(BUCKET, F.lit(0).cast("long"))
-        inside = _window(keys).orderBy(*order)
-        return data.select(
-            *[F.col(c) for c in df.columns if c != BUCKET], F.col(BUCKET),
-            *[_PARTIAL[a.kind](a.expr).over(
-                inside.rowsBetween(Window.unboundedPreceding, 0 if a.include_current else -1)
-            ).alias(a.name) for a in aggs])
     data = df if bucket is None else df.withColumn(BUCKET, bucket)
     partial = data.groupBy(*keys, BUCKET).agg(
         *[_PARTIAL[a.kind](a.expr).alias(a.name) for a in aggs])
