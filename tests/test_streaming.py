@@ -190,20 +190,20 @@ def test_late_window_stream_matches_batch_firings(spark):
 
 def test_kafka_sensor_stream_matches_batch(spark, sf001):
     from tidewater.plans.connectors import kafka_sensor_ingest
-    from tidewater.streaming.ingest import kafka_sensor_stream
+    from tidewater.streaming.ingest import delivered_readings, delivered_rejects, kafka_sensor_stream
     root = _fresh()
     msgs = spark.read.parquet(f"{sf001}/sensor_messages.parquet")
-    # Retries are re-sent later, so first-seen equals earliest here when fed in time order.
-    first, rest = msgs.where("timestamp < '2026-03-05'"), msgs.where("timestamp >= '2026-03-05'")
-    first.coalesce(1).write.parquet(f"{root}/log")
-    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck")
-    rest.coalesce(1).write.mode("append").parquet(f"{root}/log")
-    kafka_sensor_stream(spark, f"{root}/log", f"{root}/good", f"{root}/bad", f"{root}/ck")
-    got = read_batches(spark, f"{root}/good").drop("batch_id")
+    # Later records are fed first, so retries arrive before the messages that they repeat.
+    late, early = msgs.where("timestamp >= '2026-03-05'"), msgs.where("timestamp < '2026-03-05'")
+    late.write.parquet(f"{root}/log")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/out", f"{root}/ck", 100)
+    early.write.mode("append").parquet(f"{root}/log")
+    kafka_sensor_stream(spark, f"{root}/log", f"{root}/out", f"{root}/ck", 100)
     want = kafka_sensor_ingest(spark, sf001)
-    assert got.count() == want.count()
-    assert got.select("msg_id").where("msg_id is not null").distinct().count() == \
-        want.select("msg_id").where("msg_id is not null").distinct().count()
+    got = delivered_readings(spark, f"{root}/out")
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert delivered_rejects(spark, f"{root}/out").count() > 0
 
 
 def test_rule_feed_stream_resumes(spark, sf001):

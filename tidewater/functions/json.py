@@ -82,3 +82,17 @@ def change_fields(text: str | None) -> tuple:
 def parse_change(values: pd.Series) -> pd.DataFrame:
     """Strictly parse change messages: ``ok``, the ``table`` and ``type`` texts and ``data``."""
     return pd.DataFrame([change_fields(text) for text in values], columns=["ok", "table", "type", "data"])
+
+
+def number_in_data(name: str):
+    """A function of message texts: the number called ``name`` in ``data`` as written, else null.
+
+    A number in quotes is a string, not a number.
+    """
+    @F.pandas_udf(T.StringType())
+    def number(values: pd.Series) -> pd.Series:
+        found = ((parse_object(text) or {}).get("data") for text in values)
+        numbers = (data.get(name) if isinstance(data, dict) else None for data in found)
+        return pd.Series([str(n) if isinstance(n, _Number) else None for n in numbers], dtype="object")
+
+    return number

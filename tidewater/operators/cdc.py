@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.json import parse_change
-from tidewater.operators.common import broadcast_if_small
 
 RULE_FIELDS = ["source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key"]
 RULE = T.StructType([T.StructField(f, T.StringType()) for f in RULE_FIELDS])
@@ -103,11 +102,10 @@ def final_rules(config: DataFrame) -> DataFrame:
 def route_changes(clean: DataFrame, rules: DataFrame) -> DataFrame:
     """Business changes whose table has a rule, with the target table, row key and rule columns.
 
-    The rule table has one row per source table, so it is broadcast after a size check.
+    The rule table has one row per source table, so the planner can broadcast it.
     ``data`` keeps only the rule's columns present in the change.
     """
-    r = broadcast_if_small(rules)
-    joined = clean.join(r, F.col("_c.table") == F.col("source_table"), "inner")
+    joined = clean.join(rules, F.col("_c.table") == F.col("source_table"), "inner")
     cols = F.split(F.col("sink_columns"), ",")
     data = F.map_filter(F.col("_c.data"), lambda k, v: F.array_contains(cols, k))
     return joined.select(
@@ -116,6 +114,38 @@ def route_changes(clean: DataFrame, rules: DataFrame) -> DataFrame:
         data.alias("data"), "sink_family")
 
 
+def current_rows(clean: DataFrame, **fields) -> DataFrame:
+    """The rows that the source tables hold now: (table, id, data), by each row's last change.
+
+    The last change of a (table, id) by (timestamp, partition, offset) decides: a delete leaves no
+    row, any other type a row equal to its data. Changes without an id in their data are skipped.
+    ``fields`` are further columns to take from the deciding change.
+    """
+    return held_rows(last_row_changes(clean, **fields))
+
+
+def last_row_changes(clean: DataFrame, **fields) -> DataFrame:
+    """The last change of every (table, id), deletes included, so that later changes can be merged."""
+    changes = clean.select(
+        F.col("_c.table").alias("table"), F.try_element_at("_c.data", F.lit("id")).alias("id"),
+        "timestamp", "partition", "offset", F.col("_c.type").alias("type"), F.col("_c.data").alias("data"),
+        *[column.alias(name) for name, column in fields.items()])
+    return newest_per_row(changes.where(F.col("table").isNotNull() & F.col("id").isNotNull()))
+
+
+def newest_per_row(changes: DataFrame) -> DataFrame:
+    """One change per (table, id): the last by (timestamp, partition, offset)."""
+    rest = [c for c in changes.columns if c not in ("table", "id")]
+    last = F.max_by(F.struct(*rest), F.struct("timestamp", "partition", "offset")).alias("_l")
+    return changes.groupBy("table", "id").agg(last).select("table", "id", "_l.*")
+
+
+def held_rows(last: DataFrame) -> DataFrame:
+    """The rows left by their last changes: all but the deleted ones."""
+    return last.where(~F.coalesce(F.col("type") == "delete", F.lit(False))).drop(
+        "timestamp", "partition", "offset", "type")
+
+
 LATEST_FIELDS = ["timestamp", "partition", "offset", "type", "data", "sink_family"]
 
 

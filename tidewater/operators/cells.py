@@ -77,22 +77,30 @@ def delete(cell_versions: DataFrame, requests: DataFrame) -> DataFrame:
     any column, family or row request covers it, and otherwise its newest ``L`` versions, ``L``
     being the number of ``latest`` requests naming it. Requests with another scope, or without
     the family or qualifier their scope needs, do nothing.
+
+    Equal requests are counted first, so a row's list of requests is no longer than the columns
+    it names. Versions meet that list in one join, whose partitioning the ranking reuses.
     """
-    r = requests
-    has_fq = F.col("family").isNotNull() & F.col("qualifier").isNotNull()
-    columns = r.where((F.col("scope") == "column") & has_fq).select(*CELL).distinct()
-    families = r.where((F.col("scope") == "family") & F.col("family").isNotNull()).select(
-        "table_name", "row_key", "family").distinct()
-    rows = r.where(F.col("scope") == "row").select("table_name", "row_key").distinct()
-    latest = (r.where((F.col("scope") == "latest") & has_fq).groupBy(*CELL)
-              .agg(F.count("*").alias("_drop")))
-    kept = (cell_versions.join(columns, CELL, "left_anti")
-            .join(families, ["table_name", "row_key", "family"], "left_anti")
-            .join(rows, ["table_name", "row_key"], "left_anti"))
+    family, qualifier, scope = F.col("family"), F.col("qualifier"), F.col("scope")
+    complete = ((scope == "row") | (scope == "family") & family.isNotNull()
+                | scope.isin("column", "latest") & family.isNotNull() & qualifier.isNotNull())
+    per_row = (requests.where(complete).groupBy(*CELL, "scope").agg(F.count("*").alias("n"))
+               .groupBy("table_name", "row_key")
+               .agg(F.collect_list(F.struct("scope", "family", "qualifier", "n")).alias("_requests")))
+
+    def same_column(r):
+        return (r["family"] == family) & (r["qualifier"] == qualifier)
+
+    covered = F.exists("_requests", lambda r: (r["scope"] == "row")
+                       | (r["scope"] == "family") & (r["family"] == family)
+                       | (r["scope"] == "column") & same_column(r))
+    latest = F.get(F.filter("_requests", lambda r: (r["scope"] == "latest") & same_column(r)), F.lit(0))["n"]
     newest_first = Window.partitionBy(*CELL).orderBy(F.desc("version"))
-    return (kept.join(latest, CELL, "left")
+    return (cell_versions.join(per_row, ["table_name", "row_key"], "left")
+            .where(~F.coalesce(covered, F.lit(False)))
+            .withColumn("_drop", F.coalesce(latest, F.lit(0))).drop("_requests")
             .withColumn("_r", F.row_number().over(newest_first))
-            .where(F.col("_r") > F.coalesce(F.col("_drop"), F.lit(0)))
+            .where(F.col("_r") > F.col("_drop"))
             .drop("_r", "_drop"))
 
 

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, that a join copies to every task instead of shuffling: small rule,
-#: dimension and carry tables of at most tens of megabytes.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Readings that carry both a sensor id and a level; the rest cannot be keyed or summed."""
@@ -19,13 +15,3 @@ def floor_to(col: Column, size: int) -> Column:
     """``col`` rounded down to a multiple of ``size`` (also for negative values), in integers."""
     c = col.cast("long")
     return c - F.pmod(c, F.lit(size).cast("long"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged, so the planner shuffles both sides (and adaptive
-    execution may still switch to a broadcast once it has seen the real size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -1,7 +1,8 @@
 """Joins of employee and department streams and the as-of threshold join.
 
-Department rows are a small, fixed dimension; the joins still check its size before they
-broadcast it and fall back to a shuffled join (with adaptive skew handling) when it is large.
+No side is broadcast by a hint. The planner broadcasts a side whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, as department rows usually are, and otherwise shuffles
+both, splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -9,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.common import broadcast_if_small, floor_to
+from tidewater.operators.common import floor_to
 from tidewater.operators.scan import Agg, auto_bucket, running
 
 
 def equi_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Many-to-many inner join on ``on``; null keys match nothing, repeated rows repeat pairs."""
-    return left.join(broadcast_if_small(right), on, "inner")
+    return left.join(right, on, "inner")
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, ts: str, size: int) -> DataFrame:
     """Pairs with equal key whose ``ts`` fall in the same tumbling window ``[s, s + size)``."""
     lw = left.withColumn("window_start", floor_to(F.col(ts), size))
     rw = right.withColumn("window_start", floor_to(F.col(ts), size))
-    return (lw.join(broadcast_if_small(rw), [key, "window_start"], "inner")
+    return (lw.join(rw, [key, "window_start"], "inner")
             .withColumn("window_end", F.col("window_start") + F.lit(size)))
 
 
@@ -41,7 +42,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     hi = F.floor((F.col(left_ts) + upper) / width).cast("long")
     lb = left.withColumn("_b", F.explode(F.sequence(lo, hi)))
     within = F.col(right_ts).between(F.col(left_ts) + lower, F.col(left_ts) + upper)
-    return lb.join(broadcast_if_small(rb), [key, "_b"], "inner").where(within).drop("_b")
+    return lb.join(rb, [key, "_b"], "inner").where(within).drop("_b")
 
 
 def asof_threshold_join(readings: DataFrame, rules: DataFrame, default: int = 0,

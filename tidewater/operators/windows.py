@@ -49,9 +49,9 @@ def event_time_windows(df: DataFrame, keys: Sequence[str], ts: str, size: int,
 
 
 def processing_time_windows(df: DataFrame, keys: Sequence[str], arrival: str, size: str,
-                            aggs: dict[str, Column]) -> DataFrame:
-    """Aggregates per key and tumbling processing-time window of ``arrival`` (epoch aligned)."""
-    return (df.groupBy(*keys, F.window(arrival, size).alias("w"))
+                            aggs: dict[str, Column], slide: str | None = None) -> DataFrame:
+    """Aggregates per key and tumbling (or sliding) window of ``arrival`` (epoch aligned)."""
+    return (df.groupBy(*keys, F.window(arrival, size, slide).alias("w"))
             .agg(*[e.alias(n) for n, e in aggs.items()])
             .select(*keys, F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), *aggs))
@@ -61,10 +61,20 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column | int, aggs: dict[str
              tiebreak: str = "seq", target_rows: int | None = None) -> DataFrame:
     """Gap sessions per key: each row covers ``[ts, ts + gap)``; covers that overlap or touch merge.
 
+    Output: key, session_start, session_end and the aggregates.
+    """
+    return (with_session(df, key, ts, gap, tiebreak, target_rows).groupBy(key, "session_start")
+            .agg(F.max("_end").alias("session_end"), *[e.alias(n) for n, e in aggs.items()])
+            .select(key, "session_start", "session_end", *aggs))
+
+
+def with_session(df: DataFrame, key: str, ts: str, gap: Column | int, tiebreak: str = "seq",
+                 target_rows: int | None = None) -> DataFrame:
+    """Each row with ``session_start``, the ``ts`` its session begins at, and ``_end``, its own cover's end.
+
     Sorted by ``ts``, a row starts a new session when its ``ts`` lies beyond the furthest cover
     end of the key's earlier rows. That furthest end is a running max, computed with the
-    bucketed scan on ``ts`` so a long-lived busy key is still split across tasks. Output: key,
-    session_start, session_end and the aggregates.
+    bucketed scan on ``ts`` so a long-lived busy key is still split across tasks.
     """
     gap_col = F.lit(gap) if isinstance(gap, int) else gap
     rows = df.withColumn("_end", F.col(ts) + gap_col)
@@ -74,11 +84,28 @@ def sessions(df: DataFrame, key: str, ts: str, gap: Column | int, aggs: dict[str
                     aggs=[Agg("_reach", F.col("_end"), "max", include_current=False)])
     marked = reach.withColumn(
         "_start", F.when(F.col("_reach").isNull() | (F.col(ts) > F.col("_reach")), F.col(ts)))
-    starts = running(marked.drop("_reach"), keys=[key], order=order, bucket=None,
-                     aggs=[Agg("session_start", F.col("_start"), "max")])
-    return (starts.groupBy(key, "session_start")
-            .agg(F.max("_end").alias("session_end"), *[e.alias(n) for n, e in aggs.items()])
-            .select(key, "session_start", "session_end", *aggs))
+    return running(marked.drop("_reach"), keys=[key], order=order, bucket=None,
+                   aggs=[Agg("session_start", F.col("_start"), "max")]).drop("_start")
+
+
+def session_peaks(df: DataFrame, key: str, ts: str, gap: int, size: int, slide: int) -> DataFrame:
+    """Each session's row count and the sliding window of ``size`` that holds most of its rows.
+
+    Rows are counted per ``slide`` first, and only those counts are copied to the windows that hold
+    them, so a busy key costs one row per slide. ``size`` is a multiple of ``slide``; the earliest
+    of equal windows wins. Output: key, session_start, session_end, cnt, peak_start, peak_cnt.
+    """
+    panes = (with_session(df, key, ts, gap).groupBy(key, "session_start", floor_to(F.col(ts), slide).alias("_pane"))
+             .agg(F.count("*").alias("_n"), F.max("_end").alias("_end")))
+    return (panes.withColumn("_w", F.explode(sliding_starts(F.col("_pane"), size, slide)))
+            .groupBy(key, "session_start", "_w")
+            .agg(F.sum("_n").alias("_held"), F.sum(F.when(F.col("_pane") == F.col("_w"), F.col("_n"))).alias("_own"),
+                 F.max("_end").alias("_end"))
+            .groupBy(key, "session_start")
+            .agg(F.max("_end").alias("session_end"), F.sum("_own").alias("cnt"),
+                 F.max(F.struct(F.col("_held").alias("n"), (-F.col("_w")).alias("w"))).alias("_peak"))
+            .select(key, "session_start", "session_end", "cnt", (-F.col("_peak.w")).alias("peak_start"),
+                    F.col("_peak.n").alias("peak_cnt")))
 
 
 def keyed_row_number(df: DataFrame, key: Sequence[str], seq: str = "seq",

@@ -127,6 +127,21 @@ def cell_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table_name", "row_key", "family", "qualifier", "version", "value")
 
 
+def unnamed_device_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners of devices whose name is missing or the placeholder ww, once all puts and deletes applied."""
+    device = F.col("table_name") == "ops:device_meta"
+    name = (F.col("family") == "info") & (F.col("qualifier") == "name")
+    owner = (F.col("family") == "msg") & (F.col("qualifier") == "owner")
+    puts = read_table(spark, data_dir, "cell_puts").where(device & (name | owner))
+    left = cells.delete(cells.versions(puts), read_table(spark, data_dir, "cell_deletes").where(device))
+    newest = F.struct("version", "value")
+    return (left.groupBy("row_key")
+            .agg(F.max(F.when(name, newest)).alias("_name"), F.max(F.when(owner, newest)).alias("_owner"))
+            .select("row_key", F.col("_name.value").alias("name"), F.col("_owner.value").alias("owner"),
+                    F.col("_owner.version").alias("version"))
+            .where((F.col("name").isNull() | (F.col("name") == "ww")) & (F.col("owner") != "")))
+
+
 CELL_DELETE_SQL = """
 WITH v AS (SELECT table_name, row_key, family, qualifier, version, max(value) AS value
            FROM cell_puts GROUP BY table_name, row_key, family, qualifier, version),
@@ -150,3 +165,12 @@ FROM r LEFT JOIN lat ON lat.table_name = r.table_name AND lat.row_key = r.row_ke
                      AND lat.family = r.family AND lat.qualifier = r.qualifier
 WHERE rn > coalesce(n, 0)
 """
+
+UNNAMED_DEVICE_OWNERS_SQL = f"""
+WITH c AS (SELECT * FROM ({CELL_DELETE_SQL}) WHERE table_name = 'ops:device_meta'),
+n AS (SELECT row_key, arg_max(value, version) AS name FROM c WHERE family = 'info' AND qualifier = 'name' GROUP BY row_key),
+o AS (SELECT row_key, arg_max(value, version) AS owner, max(version) AS version FROM c
+      WHERE family = 'msg' AND qualifier = 'owner' GROUP BY row_key)
+SELECT o.row_key, n.name, o.owner, o.version FROM o LEFT JOIN n ON n.row_key = o.row_key
+WHERE (n.name IS NULL OR n.name = 'ww') AND o.owner <> ''
+"""

@@ -68,6 +68,18 @@ FROM (SELECT seq, id, max({{'vc': vc, 'ns': -seq, 'ts': ts}}) {_RUN} AS b {_VALI
 """
 
 
+def running_lowest_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole reading holding the sensor's lowest level so far; the earlier wins ties."""
+    out = running.running_extremes(_valid(spark, data_dir, "seq", "id", "ts", "vc"))
+    return out.select("seq", "id", F.col("lowest.seq").alias("min_seq"), "lowest.ts", "lowest.vc")
+
+
+RUNNING_LOWEST_BY_SQL = f"""
+SELECT seq, id, b.seq AS min_seq, b.ts AS ts, b.vc AS vc
+FROM (SELECT seq, id, min({{'vc': vc, 'seq': seq, 'ts': ts}}) {_RUN} AS b {_VALID})
+"""
+
+
 def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold seeded by the first reading: keeps its ts and the largest level so far."""
     out = running.running_extremes(_valid(spark, data_dir, "seq", "id", "ts", "vc"))

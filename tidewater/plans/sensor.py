@@ -215,6 +215,40 @@ FROM ({_ARRIVAL_WINDOW}) GROUP BY id, window_start, window_end
 """
 
 
+def arrival_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and their sum per sensor in 10 s windows of arrival time that advance by 2 s."""
+    rows = _valid(spark, data_dir, "id", "vc", "arrival")
+    aggs = {"cnt": F.count("*"), "vc_sum": F.sum("vc").cast("long")}
+    return windows.processing_time_windows(rows, ["id"], "arrival", "10 seconds", aggs, slide="2 seconds")
+
+
+ARRIVAL_SLIDING_SQL = """
+SELECT id, make_timestamp(w) AS window_start, make_timestamp(w + 10000000) AS window_end, count(*) AS cnt,
+       CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM (SELECT id, vc, epoch_us(arrival) // 2000000 * 2000000 - k * 2000000 AS w
+      FROM readings, (VALUES (0), (1), (2), (3), (4)) AS h(k) WHERE id IS NOT NULL AND vc IS NOT NULL)
+GROUP BY id, w
+"""
+
+
+def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, runs of readings that arrived at most 5 s apart, with their count and sum."""
+    rows = _valid(spark, data_dir, "seq", "id", "vc", "arrival").withColumn("t", F.unix_micros("arrival"))
+    out = windows.sessions(rows, "id", "t", 5_000_000, {"cnt": F.count("*"), "vc_sum": F.sum("vc").cast("long")})
+    return out.select("id", F.timestamp_micros("session_start").alias("session_start"),
+                      F.timestamp_micros("session_end").alias("session_end"), "cnt", "vc_sum")
+
+
+ARRIVAL_SESSIONS_SQL = """
+WITH r AS (SELECT id, seq, vc, epoch_us(arrival) AS t FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL),
+m AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY id ORDER BY t, seq) > 5000000, true) AS fresh FROM r),
+s AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY id ORDER BY t, seq) AS no FROM m)
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 5000000) AS session_end,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM s GROUP BY id, no
+"""
+
+
 def tumbling_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed sum through an accumulator whose result is the sum's decimal text."""
     out = _arrival_windows(spark, data_dir, {"vc_sum": F.sum("vc").cast("long")})

@@ -53,10 +53,10 @@ def _latest_from_logs(spark, root):
 
 def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str, root: str,
                      checkpoint: str, store: CellTables, namespace: str = "dim",
-                     trigger: dict | None = None):
+                     files_per_batch: int = 1, trigger: dict | None = None):
     """Run the job over two folders of feed files; ``store`` holds the dimension tables."""
-    rules = spark.readStream.schema(RULE_FEED).option("maxFilesPerTrigger", 1).parquet(rules_source)
-    changes = spark.readStream.schema(CHANGE_FEED).option("maxFilesPerTrigger", 1).parquet(changes_source)
+    rules = spark.readStream.schema(RULE_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(rules_source)
+    changes = spark.readStream.schema(CHANGE_FEED).option("maxFilesPerTrigger", files_per_batch).parquet(changes_source)
     feed = rules.select(F.lit("rule").alias("feed"), "pos", F.lit(None).cast("int").alias("partition"),
                         F.lit(None).cast("long").alias("offset"),
                         F.lit(None).cast("timestamp").alias("timestamp"), "value").unionByName(

@@ -16,33 +16,44 @@ from tidewater.streaming.stateful import window_topn_stream
 KEEP = ("topic", "partition", "offset", "msg_id")
 
 
-def kafka_sensor_stream(spark: SparkSession, log_path: str, readings_root: str, rejects_root: str,
-                        checkpoint: str, trigger: dict | None = None):
-    """Consume topic records, drop retried message ids, parse values into readings.
+def kafka_sensor_stream(spark: SparkSession, log_path: str, root: str, checkpoint: str,
+                        files_per_batch: int = 1, trigger: dict | None = None):
+    """Parse topic records and store them all, readings and unparsable records in folders of their own.
 
-    Seen message ids stay in the checkpointed state, so a restart does not deliver a retry of an id
-    it already stored, and no message is too late. Parsed readings and
-    unparsable records go to their own batch-id folders, overwritten on replay.
+    Retried copies are stored too, and ``delivered_readings`` and ``delivered_rejects`` choose among
+    them, so the result doesn't depend on the micro-batch in which a copy arrives, and the stream
+    keeps no state. Each batch overwrites its own folder on replay.
     """
-    records = (kafka.stream_topic_log(spark, log_path).where(F.col("value").isNotNull())
+    records = (kafka.stream_topic_log(spark, log_path, files_per_batch).where(F.col("value").isNotNull())
                .withColumn("msg_id", kafka.message_id("headers")))
-    once = kafka.deliver_once_stream(records).unionByName(
-        records.where(F.col("msg_id").isNull()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.select(*KEEP, utf8_text(F.col("value")).alias("text"))
-        parsed = parse_lines(decoded, SENSOR, line="text", keep=KEEP).cache()
-        good_rows(parsed, SENSOR, keep=KEEP).write.mode("overwrite").parquet(
-            batch_folder(readings_root, batch_id))
-        rejects(parsed, keep=KEEP).write.mode("overwrite").parquet(batch_folder(rejects_root, batch_id))
-        parsed.unpersist()
-
-    query = (once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        decoded = batch.select(*KEEP, "timestamp", utf8_text(F.col("value")).alias("text"))
+        parsed = parse_lines(decoded, SENSOR, line="text", keep=(*KEEP, "timestamp"))
+        outcome = F.when(F.col("ok"), "reading").otherwise("reject")
+        parsed.withColumn("outcome", outcome).drop("ok").write.mode("overwrite").partitionBy("outcome").parquet(
+            batch_folder(root, batch_id))
+
+    query = (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
     return query
 
 
+def _delivered(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    return kafka.deliver_once(spark.read.parquet(root).drop("batch_id")).where(F.col("outcome") == outcome)
+
+
+def delivered_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings stored by ``kafka_sensor_stream``, one per message id."""
+    return _delivered(spark, root, "reading").select(*KEEP, "id", "ts", "vc")
+
+
+def delivered_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The unparsable records stored by ``kafka_sensor_stream``, one per message id, with their text."""
+    return _delivered(spark, root, "reject").select(*KEEP, "line")
+
+
 CHANGE_ENVELOPES = T.StructType([T.StructField("pos", T.LongType()), T.StructField("value", T.StringType())])
 
 

@@ -62,9 +62,9 @@ def archive_readings_stream(spark: SparkSession, source: str, schema: T.StructTy
 
 
 def line_ingest_stream(spark: SparkSession, source: str, schema: T.StructType, readings_root: str,
-                       rejects_root: str, checkpoint: str, trigger: dict | None = None):
+                       rejects_root: str, checkpoint: str, files_per_batch: int = 1, trigger: dict | None = None):
     """Parse streamed sensor lines: good rows and rejects each to their own versioned table."""
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch, SENSOR, keep=("line_id", "source")).cache()

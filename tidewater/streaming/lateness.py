@@ -36,9 +36,9 @@ def _state(spark: SparkSession, root: str, batch_id: int, schema: T.StructType)
 
 def late_window_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
                        checkpoint: str, size: int = 10_000, delay: int = 2_000,
-                       lateness: int = 3_000, trigger: dict | None = None):
+                       lateness: int = 3_000, files_per_batch: int = 1, trigger: dict | None = None):
     """Stream readings from ``source``; write ``firings``, ``late``, ``windows`` and ``marks`` under ``root``."""
-    readings = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    readings = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
