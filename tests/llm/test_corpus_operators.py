@@ -179,6 +179,14 @@ def test_first_of_alike_lines_stays(spark):
     assert got == {0: (3, [0, 1]), 1: (1, []), 2: (2, [1]), 3: (0, []), 4: (0, []), 5: (1, [0])}
 
 
+def test_lines_with_one_changed_word_in_the_middle_are_alike(spark):
+    rng = random.Random(11)
+    first = [[rng.choice(VOCABULARY) for _ in range(n)] for n in range(22, 31)]
+    second = [words[:len(words) // 2] + ["mu"] + words[len(words) // 2 + 1:] for words in first]
+    got = {r.doc_id: r.kept for r in lines.kept_lines(documents(spark, ["\n".join(map(" ".join, x)) for x in (first, second)])).collect()}
+    assert got == {0: list(range(len(first))), 1: []}
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16))
