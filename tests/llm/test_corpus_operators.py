@@ -187,6 +187,13 @@ def test_lines_with_one_changed_word_in_the_middle_are_alike(spark):
     assert got == {0: list(range(len(first))), 1: []}
 
 
+def test_lines_that_only_begin_alike_all_stay(spark):
+    texts = ["https://example.org/articles/2024/first", "https://example.org/articles/2024/second",
+             "東京都千代田区丸の内一丁目九番一号にある駅の北口で友人を待っている", "東京都千代田区丸の内一丁目九番一号にある駅は改装のため閉まっています"]
+    assert texts[0][:20] == texts[1][:20] and texts[2][:20] == texts[3][:20]
+    assert [r.kept for r in lines.kept_lines(documents(spark, texts)).collect()] == [[0]] * 4
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16))
