@@ -106,6 +106,18 @@ def test_entries_hold_from_addition_to_removal(spark):
     assert url_filters.filter_captures(captures, entries.where("false")).where("listed.blocked").count() == 0
 
 
+def test_hosts_of_urls_with_unusual_characters(spark):
+    want = {"http://bad.org/a|b": "bad.org", "http://bad.org/a b?q={x}&r=100%": "bad.org", "http://my_shop.Bad.org/": "my_shop.bad.org",
+            "https://bücher.bad.org:8080?x": "bücher.bad.org", "http://me:p@ss@bad.org:80/@x": "bad.org", "//bad.org#a": "bad.org",
+            "http://[2001:DB8::1]:80/": "[2001:db8::1]", " http://bad.org. ": "bad.org", "http://me:1@bad .org/": None, "http:///x": None,
+            "mailto:me@bad.org": None, "bad.org/x": None}
+    rows = spark.createDataFrame([(x,) for x in want], "url string")
+    assert {r.url: r.host for r in rows.select("url", url_filters.host_of(rows.url).alias("host")).collect()} == want
+    entries = spark.createDataFrame([("a", "bad.org", "block", "add", 1)], "list string, domain string, action string, change string, changed_at int")
+    found = url_filters.filter_captures(rows.selectExpr("url", "2 AS fetched_at"), entries).where("listed.blocked").collect()
+    assert {r.url for r in found} == {url for url, host in want.items() if host and host.endswith("bad.org")}
+
+
 def test_golay_keys_reach_three_bits():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 2**64, 3000, dtype=np.uint64)

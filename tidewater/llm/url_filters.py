@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A URL up to its host, the group, with user info before it and a port after it.
+_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?+(\[[^\]/?#\\\s]*\]|[^:/?#\\\s]*)(?::[0-9]*)?(?=[/?#\\]|$)"
+
+
 def host_of(url: str | Column) -> Column:
-    """The lower-case host of a URL, without a final dot; null if there is none."""
-    host = F.lower(F.try_parse_url(F.trim(url), F.lit("HOST")))
+    """The lower-case host of a URL, without a final dot; null if there is none.
+
+    Only the part that names the host is looked at, so characters that a path or query shouldn't
+    hold don't matter. Hosts may have underscores and letters beyond ASCII.
+    """
+    host = F.lower(F.regexp_extract(F.trim(url), _AUTHORITY, 1))
     return F.nullif(F.regexp_replace(host, r"\.$", ""), F.lit(""))
 
 
