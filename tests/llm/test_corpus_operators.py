@@ -223,6 +223,13 @@ def test_neighbours_reach_the_promised_recall(spark):
     assert hits >= 0.9 * 150 and len(found) == 150
 
 
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 4.0]), (12, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table.where("vec_id IN (0, 5, 10, 12)"), table, 1).collect()
+    assert {(r.query_id, r.vec_id, r.score) for r in found} == {(0, 1, 1.0), (5, 4, 1.0), (10, 11, 1.0)}
+
+
 def test_mix_meets_targets_and_follows_the_schedule(spark):
     texts = [sentence(RNG.randint(1, 20)) for _ in range(600)] + ODD[:3]
     sources = [RNG.choice(["a", "a", "a", "b", None]) for _ in texts]

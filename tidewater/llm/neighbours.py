@@ -16,6 +16,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,18 +83,29 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, dims)
 
 
-def _searcher(ids: np.ndarray, queries: np.ndarray, planes: np.ndarray, k: int, share: float, block_rows: int):
-    dims = queries.shape[1]
+def _by_length(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, ids and matrix of the vectors of each length."""
+    lengths = pc.list_value_length(batch.column(1))
+    for dims in pc.unique(lengths).to_pylist():
+        part = batch.filter(pc.equal(lengths, dims))
+        yield dims, np.asarray(part.column(0)), _matrix(part.column(1), dims)
+
+
+def _searcher(wanted: pa.Table, trees: int, seed: int, k: int, share: float, block_rows: int):
+    """Search the vectors of each length for the queries of that length."""
+    kinds = {dims: (ids, queries) for dims, ids, queries in _by_length(wanted)}
 
     def best(found_ids: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         top = np.lexsort((found_ids, far))[:k]
         return found_ids[top], far[top]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def searched(ids: np.ndarray, queries: np.ndarray):
+        planes = np.random.default_rng(seed).standard_normal((trees, queries.shape[1], BITS))
         hashes = hash_strings(queries, planes)
         near = [(np.empty(0, np.int64), np.empty(0))] * len(ids)
 
-        def visit(block_ids: np.ndarray, block: np.ndarray) -> None:
+        def visit(held: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            block_ids, block = (np.concatenate(x) for x in zip(*held))
             forest = PrefixForest(block, planes)
             for at in range(0, len(ids), 512):
                 for i, rows in enumerate(forest.candidates(hashes[:, at:at + 512], int(np.ceil(share * len(block) * len(planes)))), at):
@@ -104,21 +116,27 @@ def _searcher(ids: np.ndarray, queries: np.ndarray, planes: np.ndarray, k: int,
                         rows, far = rows[kept], far[kept]
                     near[i] = best(np.concatenate([near[i][0], block_ids[rows]]), np.concatenate([near[i][1], far]))
 
-        held, size = [], 0
+        return near, visit
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {dims: searched(*kind) for dims, kind in kinds.items()}
+        held = {dims: [] for dims in kinds}
         for batch in batches:
             for at in range(0, len(batch), block_rows):
-                part = batch.slice(at, block_rows)
-                if held and size + len(part) > block_rows:
-                    visit(np.concatenate([x for x, _ in held]), np.concatenate([x for _, x in held]))
-                    held, size = [], 0
-                held.append((np.asarray(part.column(0)), _matrix(part.column(1), dims)))
-                size += len(part)
-        if size:
-            visit(np.concatenate([x for x, _ in held]), np.concatenate([x for _, x in held]))
-        for i, (found, far) in enumerate(near):
-            if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), ids[i])), pa.array(found), pa.array(far)],
-                                                 ["query_id", "vec_id", "score"])
+                for dims, ids, block in _by_length(batch.slice(at, block_rows)):
+                    if dims not in kinds:
+                        continue
+                    if held[dims] and sum(len(x) for x, _ in held[dims]) + len(ids) > block_rows:
+                        found[dims][1](held[dims])
+                        held[dims] = []
+                    held[dims].append((ids, block))
+        for dims, (near, visit) in found.items():
+            if held[dims]:
+                visit(held[dims])
+            for query, (ids, far) in zip(kinds[dims][0], near):
+                if len(ids):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(far)],
+                                                     ["query_id", "vec_id", "score"])
 
     return search
 
@@ -132,18 +150,15 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, *, v
     rows on average, so candidates, and with them recall, keep their share as the table grows.
 
     Vectors that are null, all zero, or hold a null or a value that isn't finite take no part, nor
-    do rows without an id and vectors of another length than the longest query. Repeated ids are
+    do rows without an id. A query is compared with vectors of its own length only. Repeated ids are
     rows of their own. Without queries or vectors there are no rows.
     """
     queries, rows = _usable(queries, vector, vec_id), _usable(vectors, vector, vec_id)
-    n, dims = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    planes = np.random.default_rng(seed).standard_normal((trees, dims or 1, BITS))
-    passes = max(1, -(-n // QUERY_ROWS))
+    passes = max(1, -(-queries.count() // QUERY_ROWS))
     found = None
     for number in range(passes):
-        part = queries.where((F.size("vector") == (dims or 1)) & (F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number)).toArrow()
-        search = _searcher(np.asarray(part.column("vec_id")), _matrix(part.column("vector"), dims or 1), planes, k, share, block_rows)
-        near = rows.where(F.size("vector") == (dims or 1)).mapInArrow(search, "query_id long, vec_id long, score double")
+        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toArrow()
+        near = rows.mapInArrow(_searcher(part, trees, seed, k, share, block_rows), "query_id long, vec_id long, score double")
         found = near if found is None else found.unionByName(near)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
