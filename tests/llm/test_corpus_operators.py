@@ -230,6 +230,16 @@ def test_vectors_are_searched_among_those_of_their_length(spark):
     assert {(r.query_id, r.vec_id, r.score) for r in found} == {(0, 1, 1.0), (5, 4, 1.0), (10, 11, 1.0)}
 
 
+def test_neighbours_of_a_pass_are_stored_before_the_next(spark, monkeypatch, capsys):
+    table = spark.createDataFrame([(i, [float(i * i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    whole = neighbours.nearest_neighbours(table, table, 3).collect()
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 15)
+    found = neighbours.nearest_neighbours(table, table, 3)
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 120
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
 def test_mix_meets_targets_and_follows_the_schedule(spark):
     texts = [sentence(RNG.randint(1, 20)) for _ in range(600)] + ODD[:3]
     sources = [RNG.choice(["a", "a", "a", "b", None]) for _ in texts]

@@ -7,7 +7,8 @@ at once, bit by bit, until the vectors under its prefixes are enough candidates.
 exact.
 
 Rows are indexed where they lie, in blocks that fit a task. The queries are a stated set; they
-go to all blocks, so many at a time.
+go to all blocks, so many at a time, and what is found for them is stored before the next ones are
+collected.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import read_table
+from tidewater.session import checkpoint_root, read_table
 
 #: Bits of a hash string.
 BITS = 32
@@ -155,13 +156,15 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, *, v
     """
     queries, rows = _usable(queries, vector, vec_id), _usable(vectors, vector, vec_id)
     passes = max(1, -(-queries.count() // QUERY_ROWS))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    checkpoint_root(rows.sparkSession)
     found = None
     for number in range(passes):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toArrow()
         near = rows.mapInArrow(_searcher(part, trees, seed, k, share, block_rows), "query_id long, vec_id long, score double")
+        near = near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
         found = near if found is None else found.unionByName(near)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
