@@ -161,6 +161,18 @@ def test_shards_are_a_permutation_in_equal_parts(spark):
     assert sharding.shuffle_into_shards(documents(spark, []), 7).count() == 0
 
 
+def test_shards_are_written_and_read_back(spark, tmp_path):
+    docs = documents(spark, [sentence(5) for _ in range(200)] + ODD)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.document_shards(spark, str(tmp_path))
+    want = sharding.shuffle_into_shards(docs, 40).select("doc_id", "shard", "slot")
+    assert sorted(found.select("doc_id", "shard", "slot").collect()) == sorted(want.collect())
+    files = sorted(found.inputFiles())
+    assert {re.search(r"/shard=(\d+)/", f)[1] for f in files} == set(map(str, range(40)))
+    slots = [r.slot for f in files if "/shard=7/" in f for r in spark.read.parquet(f).collect()]
+    assert slots == list(range(len(slots))) and len(slots) in (5, 6)
+
+
 def test_totals_follow_changes_and_repeated_commits(spark, tmp_path):
     image = "struct<source: string, lang: string, tokenizer: string, tokens: bigint>"
     schema = f"before {image}, after {image}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import read_table
+from tidewater.session import read_table, work_dir
 
 #: Bytes of text that a bucket holds on average.
 BUCKET_BYTES = 16 << 20
@@ -101,9 +101,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in random order, in 40 shards of equal row counts."""
+    """All documents in random order, written as 40 shards of equal row counts; the rows are those of the files."""
     sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), 40)
-    return sharded.select(
+    folder = work_dir(spark, "document-shards")
+    write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
