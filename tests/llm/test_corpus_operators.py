@@ -93,6 +93,14 @@ def test_language_of_held_out_texts(spark):
     assert languages.identify(docs.limit(1), nothing).first().language.lang == "und"
 
 
+def test_no_language_is_left_out_when_there_are_many(spark, monkeypatch):
+    monkeypatch.setattr(languages, "BROADCAST_LANGUAGES", 2)
+    limits = []
+    monkeypatch.setattr(type(spark.range(1)), "limit", lambda self, n: limits.append(n))
+    docs = spark.createDataFrame([(i, sentence(9), f"l{i % 5}", "s", 0) for i in range(20)], DOCS)
+    assert set(languages.fit_languages(docs).languages) == {f"l{i}" for i in range(5)} and not limits
+
+
 def test_entries_hold_from_addition_to_removal(spark):
     entries = spark.createDataFrame(
         [("a", "bad.org", "block", "add", 10), ("a", "bad.org", "block", "remove", 20), ("b", "ok.bad.org", "allow", "add", 12),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import read_table
+from tidewater.session import checkpoint_root, read_table
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -31,6 +31,9 @@ CLUSTERED_TEXTS = 600
 #: Distinct n-grams from which a text is judged by the full rejection limit.
 FULL_PLACES = 200
 
+#: Most languages whose counts are sent to every task; with more, texts and counts are shuffled to each other.
+BROADCAST_LANGUAGES = 10_000
+
 #: Label of texts that have no letter.
 UNDETERMINED = "und"
 
@@ -133,9 +136,12 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lang"
         frequency[place] = count
     idf = (np.log((1 + n) / (1 + frequency)) + 1).astype(np.float32)
 
-    sizes = rows.groupBy("lang").count()
+    checkpoint_root(rows.sparkSession)
+    sizes = rows.groupBy("lang").count().checkpoint()
+    if sizes.count() <= BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)
     share = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) * F.col("count") < clustered_texts * 1_000_000
-    picked = rows.join(F.broadcast(sizes.limit(10_000)), "lang").where(share).select("lang", "text")
+    picked = rows.join(sizes, "lang").where(share).select("lang", "text")
 
     def cluster(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         found = clustered(vectors(group.column("text").to_pylist(), idf), centroids)
