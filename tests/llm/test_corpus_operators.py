@@ -192,6 +192,18 @@ def test_totals_follow_changes_and_repeated_commits(spark, tmp_path):
     assert got == {("a", "en", "2", 1, 9), (None, None, "1", 1, 0)}
 
 
+def test_many_groups_are_committed_by_several_tasks(spark, tmp_path):
+    image = "struct<source: string, lang: string, tokenizer: string, tokens: bigint>"
+    changes = spark.createDataFrame([(None, (f"host{i}", "en", "1", i)) for i in range(300)], f"before {image}, after {image}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_counts.commit_batch(changes, str(tmp_path), 1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list(tmp_path.glob("batch=1/*.parquet"))) > 1
+    assert token_counts.token_totals(spark, str(tmp_path)).count() == 300
+
+
 def test_secret_spans_equal_regular_expressions():
     rules = [(re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"), 6),
              (re.compile("AKIA([A-Z0-9]+)"), 16), (re.compile("([0-9a-f]+)"), 24)]

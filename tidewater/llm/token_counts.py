@@ -77,7 +77,7 @@ def commit_batch(changes: DataFrame, rollup: str, batch: int) -> None:
     The batch is written as ``batch=<number>`` below it and replaces an earlier commit of the same
     number, and nothing else.
     """
-    signed_changes(changes).coalesce(1).write.mode("overwrite").parquet(f"{rollup.rstrip('/')}/batch={batch}")
+    signed_changes(changes).write.mode("overwrite").parquet(f"{rollup.rstrip('/')}/batch={batch}")
 
 
 def token_totals(spark: SparkSession, rollup: str) -> DataFrame:
