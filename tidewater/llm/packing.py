@@ -24,12 +24,15 @@ from tidewater.session import checkpoint_root, read_table
 #: Token id that ends every document.
 END = 0
 
-#: Stretches of text that byte-level vocabularies never merge across: a run of other characters with the
-#: space before it, or white space. The class holds Unicode's white space characters.
-STRETCH = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]".format("\t-\r \x85\xa0  -     　"))
+#: Unicode's white space characters, as a part of a character class.
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+#: Stretches of text that byte-level vocabularies never merge across: a whole word of ASCII letters, other
+#: characters up to the next white space, each with the space before it, or white space.
+STRETCH = re.compile(rf" ?[A-Za-z]++(?![^\W\d_])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 
 #: Stretches whose ids a worker remembers at most twice over.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class _Stretches(dict):
@@ -44,6 +47,9 @@ class _Stretches(dict):
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
+        word = text[text[:1] == " ":]
+        if word.isalpha() and word.isascii():  # no need to split it; a space is written as the letter G with a dot
+            return np.array([x.id for x in self.tokenizer.model.tokenize("\u0120" * (len(text) - len(word)) + word)], dtype="<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
@@ -57,7 +63,7 @@ class _Stretches(dict):
 
     def ids(self, text: str) -> bytes:
         if any(token in text for token in self.special):
-            return self.encode(text)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join(map(self.__getitem__, STRETCH.findall(text)))
 
 

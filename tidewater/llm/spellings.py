@@ -5,7 +5,7 @@ frequent, and the first three are its prefix. Any three bigrams hold two that do
 dynamic programming chooses the rarest as the word's pivots. One edit can spoil only one of the two, so of two near
 words, the pivots of one meet the prefix of the other. As one edit moves what follows it by one letter at
 most, and only if the lengths differ, pivots are joined on bigram, length and position together. What
-meets is compared letter by letter inside the join.
+meets is compared inside the join, first by the letters held and then letter by letter.
 """
 
 from __future__ import annotations
@@ -56,24 +56,31 @@ def pivots(prefix: Sequence[tuple[int, int]], count: int = 2) -> list[int]:
 
 
 def _postings(frequency: dict[str, int]):
-    """The prefix bigrams of every word with their positions, and which of them are pivots."""
+    """The prefix bigrams of every word with their positions, which of them are pivots, and the word's odd letters.
+
+    ``letters`` has a bit for each letter that the word holds an odd number of times.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, grams, places, chosen = [], [], [], []
+            rows, grams, places, chosen, letters = [], [], [], [], []
             for row, word in enumerate(batch.column(0).to_pylist()):
                 order = sorted((frequency[word[i:i + 2]], word[i:i + 2], i) for i in range(len(word) - 1))
                 last = order[2][:2]  # a bigram that occurs again is in the prefix each time
                 prefix = [x for x in order if x[:2] <= last]
                 own = pivots([(at, n) for n, _, at in prefix])
+                odd = 0
+                for letter in word:
+                    odd ^= 1 << ord(letter) % 63
                 for _, gram, at in prefix:
                     rows.append(row)
                     grams.append(gram)
                     places.append(at)
                     chosen.append(at in own)
+                    letters.append(odd)
             part = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(grams, pa.string()), pa.array(places, pa.int32()), pa.array(chosen, pa.bool_())],
-                                             ["word", "n", "gram", "at", "pivot"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(grams, pa.string()), pa.array(places, pa.int32()), pa.array(chosen, pa.bool_()),
+                                              pa.array(letters, pa.int64())], ["word", "n", "gram", "at", "pivot", "letters"])
 
     return post
 
@@ -86,14 +93,16 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     grams = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("gram"))
     frequency = dict(map(tuple, grams.groupBy("gram").count().collect()))
-    posted = words.select("word", "n").mapInArrow(_postings(frequency), "word string, n long, gram string, at int, pivot boolean")
+    posted = words.select("word", "n").mapInArrow(_postings(frequency), "word string, n long, gram string, at int, pivot boolean, letters long")
     posted = posted.withColumn("length", F.length("word"))
     # A shared bigram stands at the same place, or next to it on the side on which a longer word has its extra letter.
     meets = F.explode(F.expr("""array(struct(length, at), struct(length + 1 AS length, at), struct(length + 1 AS length, at + 1 AS at),
                                       struct(length - 1 AS length, at), struct(length - 1 AS length, at - 1 AS at))""")).alias("of")
-    others = posted.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "gram", meets).select("other", "other_n", "gram", "of.*")
+    others = posted.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"), "gram", meets).select(
+        "other", "other_n", "other_letters", "gram", "of.*")
+    few = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2  # one edit changes two letters at most
     found = posted.where("pivot").join(others, ["gram", "length", "at"]).where(
-        (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n")
+        few & (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n")
     return found.unionByName(found.selectExpr("other AS word", "other_n AS n", "word AS other", "n AS other_n")).distinct()
 
 
