@@ -161,7 +161,8 @@ def test_fingerprints_and_groups_of_odd_texts(spark):
 
 def test_shards_are_a_permutation_in_equal_parts(spark):
     texts = [sentence(5) for _ in range(101)] + ODD
-    one, two = ([tuple(r) for r in sharding.shuffle_into_shards(documents(spark, texts).repartition(n), 7, bucket_bytes=900)
+    docs = documents(spark, texts).selectExpr("*", "1 AS bucket", "2 AS ahead", "3 AS position", "4 AS row", "5 AS _bucket", "6 AS _total")
+    one, two = ([tuple(r) for r in sharding.shuffle_into_shards(docs.repartition(n), 7, bucket_bytes=900)
                  .select("shard", "slot", "doc_id").orderBy("shard", "slot").collect()] for n in (1, 5))
     assert one == two and sorted(r[2] for r in one) == list(range(len(texts)))
     sizes = [[slot for shard, slot, _ in one if shard == s] for s in range(7)]

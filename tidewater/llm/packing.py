@@ -49,7 +49,7 @@ class _Stretches(dict):
     def encode(self, text: str) -> bytes:
         word = text[text[:1] == " ":]
         if word.isalpha() and word.isascii():  # no need to split it; a space is written as the letter G with a dot
-            return np.array([x.id for x in self.tokenizer.model.tokenize("\u0120" * (len(text) - len(word)) + word)], dtype="<u4").tobytes()
+            return b"".join([x.id.to_bytes(4, "little") for x in self.tokenizer.model.tokenize("\u0120" * (len(text) - len(word)) + word)])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, stretch: str) -> bytes:

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewater.session import read_table, work_dir
 
@@ -34,15 +33,19 @@ def fisher_yates(n: int, rng: np.random.Generator) -> np.ndarray:
 
 
 def _shuffler(seed: int):
-    """Shuffle each bucket; its rows come together and in a fixed order. The first column is the bucket."""
+    """Shuffle each bucket and give its rows their positions in the whole corpus.
+
+    The columns are the bucket, the number of rows in the buckets before it, and the row itself. Rows of a
+    bucket come together and in a fixed order.
+    """
 
     def shuffled(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(parts)
-        order = fisher_yates(len(table), np.random.default_rng([seed, table.column(0)[0].as_py()]))
+        bucket, ahead = (table.column(i)[0].as_py() for i in (0, 1))
+        order = fisher_yates(len(table), np.random.default_rng([seed, bucket]))
         for at in range(0, len(table), 1024):
-            part = table.take(order[at:at + 1024]).combine_chunks()
-            place = pa.array(np.arange(at, at + len(part)))
-            yield from part.set_column(1, "_place", place).to_batches()
+            rows = table.column(2).take(order[at:at + 1024]).combine_chunks()
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.arange(at, at + len(rows)) + ahead)], ["row", "position"])
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -67,10 +70,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, text: str = "text", doc
 
     Every record gets a random place in one order of the whole corpus, of which each shard is a
     stretch, so the shards' row counts are at most one apart. The same rows, seed and bucket size
-    give the same places, however the input is partitioned.
+    give the same places, however the input is partitioned. Texts are shuffled once.
 
-    Records are scattered by id and text, so null ids and null or empty texts are records like any
-    other; rows that repeat both an id and its text share a bucket. An empty table gives no rows.
+    Records are scattered by id and text, so null ids and null, empty or very long texts are records like
+    any other; rows that repeat both an id and its text share a bucket. An empty table gives no rows.
     Columns already called ``shard`` or ``slot`` are replaced; others pass through.
     """
     columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
@@ -78,26 +81,23 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, text: str = "text", doc
     size = F.coalesce(F.octet_length(text), F.lit(0)) + RECORD_BYTES
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
-    records = docs.select(F.pmod(key, F.lit(buckets)).alias("_bucket"), key.alias("_place"),
-                          *[F.col(f"`{c}`") for c in columns])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = records.groupBy("_bucket").count()
-    ahead = counts.select(F.col("_bucket").alias("_of"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_ahead"),
-                          F.sum("count").over(Window.partitionBy()).alias("_total"))
-    schema = StructType(records.schema.fields)
-    placed = (records.repartition("_bucket").sortWithinPartitions("_bucket", "_place")
-              .mapInArrow(_shuffler(seed), schema)
-              .join(ahead, F.col("_bucket") == F.col("_of")))
-    first = F.expr(f"(_shard * _total) DIV {shards}")
-    return (placed.withColumn("_shard", F.expr(f"((_ahead + _place + 1) * {shards} - 1) DIV _total"))
-            .select(*[F.col(f"`{c}`") for c in columns], F.col("_shard").cast("int").alias("shard"),
-                    (F.col("_ahead") + F.col("_place") - first).alias("slot")))
+    records = docs.select(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    counts = records.groupBy(F.col("bucket").alias("of")).count()
+    before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = counts.select("of", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
+    rows = counts.agg(F.sum("count")).first()[0] or 0
+    placed = (records.repartition("bucket").join(ahead, F.col("bucket") == F.col("of")).sortWithinPartitions("bucket", "key")
+              .select("bucket", "ahead", "row").mapInArrow(_shuffler(seed), records.select("row").withColumn("position", F.lit(0).cast("long")).schema))
+    return placed.withColumn("into", F.expr(f"((position + 1) * {shards} - 1) DIV {max(rows, 1)}")).select(
+        "row.*", F.col("into").cast("int").alias("shard"), F.expr(f"position - (into * {rows}) DIV {shards}").alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet per shard under ``path``, rows in slot order."""
-    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write one folder of Parquet per shard under ``path``, in files that each have their rows in slot order.
+
+    The rows are written where they are, so a shard has a file from each task that holds a part of it.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
