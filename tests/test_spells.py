@@ -67,3 +67,41 @@ def test_outage_is_raised_by_other_sensors_and_completed_after_a_restart(spark,
     got = sorted((r.id, r.last_seq, r.offline_at - start, r.back_at and r.back_at - start)
                  for r in outages(spark, f"{root}/out").collect())
     assert got == [("a", 1, 10_000, 30_000), ("a", 4, 40_000, None), ("b", 3, 22_000, None)]
+
+
+def test_deadlines_pass_on_a_live_stream_although_nothing_arrives(spark, tmp_path):
+    import datetime
+    import time
+
+    from tidewater.streaming.spells import fired_timers, outage_stream, outages, timer_stream, with_clock
+    now = datetime.datetime.now(datetime.timezone.utc)
+    rows = spark.createDataFrame([(1, "a", 5, now), (2, "b", 5, now), (3, "b", 5, now)], "seq long, id string, vc int, arrival timestamp")
+    rows.write.parquet(f"{tmp_path}/source")
+    live = {"processingTime": "1 second"}
+    source = with_clock(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/source"))
+    queries = [timer_stream(source, f"{tmp_path}/timers", f"{tmp_path}/c1", 3_000, live),
+               outage_stream(source, f"{tmp_path}/outages", f"{tmp_path}/c2", 3_000, live)]
+    try:
+        fired = raised = set()
+        for _ in range(120):
+            time.sleep(0.5)
+            if all((query.lastProgress or {}).get("batchId", 0) > 1 for query in queries):
+                fired = {r.id for r in fired_timers(spark, f"{tmp_path}/timers", at_end=False).collect()}
+                raised = {r.id for r in spark.read.parquet(f"{tmp_path}/outages/outages").collect()}
+            if fired and raised:
+                break
+    finally:
+        for query in queries:
+            query.stop()
+    assert fired == raised == {"a", "b"}
+
+
+def test_pending_timers_outlast_a_restart(spark, tmp_path):
+    from tidewater.streaming.spells import fired_timers, timer_stream
+    rows = readings(spark, [("a", 0, 1), ("a", 0, 1), ("b", 9_000, 1), ("b", 12_000, None), ("a", 30_000, 1)])
+    start = int(EPOCH.timestamp() * 1000)
+    for part, want in (("seq <= 4", {("a", 10_000)}), ("seq > 4", {("a", 10_000), ("b", 19_000)})):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        timer_stream(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/source"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert {(r.id, r.deadline - start) for r in fired_timers(spark, f"{tmp_path}/out", at_end=False).collect()} == want
+    assert {(r.id, r.deadline - start) for r in fired_timers(spark, f"{tmp_path}/out").collect()} == want | {("a", 40_000)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import cells
 from tidewater.session import read_table, work_dir
+from tidewater.sinks.cell_store import CellStore
 from tidewater.sinks.cell_tables import CellTables
 
 _CURRENT = """
@@ -58,10 +59,16 @@ SELECT * FROM ({CELL_TABLE_CREATE_SQL}) WHERE namespace || ':' || "table" NOT IN
 """
 
 
+def _stored(spark: SparkSession, data_dir: str, job: str) -> CellStore:
+    """A new store of wide-column tables that holds all puts as its first batch."""
+    store = CellStore(spark, work_dir(spark, job))
+    store.put(read_table(spark, data_dir, "cell_puts"), 1)
+    return store
+
+
 def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell after all puts, holding its newest version."""
-    return _current(spark, data_dir).select("table_name", "row_key", "family", "qualifier",
-                                            "value", "version")
+    """Write all puts to stored tables; every cell as read back, holding its newest version."""
+    return _stored(spark, data_dir, "cell_upsert").current()
 
 
 CELL_UPSERT_SQL = _CURRENT + " SELECT * FROM cur"
@@ -82,9 +89,8 @@ WHERE table_name = 'ops:device_meta' AND family = 'info' AND qualifier = 'name'
 
 
 def row_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current cells of dim:dim_user_info rows with keys from 1001 to 1010 inclusive (bytes)."""
-    return cells.scan_rows(_current(spark, data_dir), "dim:dim_user_info", "1001", "1010").select(
-        "row_key", "family", "qualifier", "value", "version")
+    """Current cells of the stored dim:dim_user_info rows with keys from 1001 to 1010 inclusive (bytes)."""
+    return _stored(spark, data_dir, "row_range_scan").current("dim:dim_user_info", "1001", "1010").drop("table_name")
 
 
 ROW_RANGE_SCAN_SQL = _CURRENT + """
@@ -121,10 +127,28 @@ WHERE table_name = 'ops:device_meta' AND family = 'info' AND qualifier = 'name'
 
 
 def cell_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cell versions left after the delete requests (latest, column, family or row scope)."""
-    v = cells.versions(read_table(spark, data_dir, "cell_puts"))
-    out = cells.delete(v, read_table(spark, data_dir, "cell_deletes"))
-    return out.select("table_name", "row_key", "family", "qualifier", "version", "value")
+    """Versions left in stored tables after the delete requests (latest, column, family or row scope)."""
+    store = _stored(spark, data_dir, "cell_delete")
+    store.delete(read_table(spark, data_dir, "cell_deletes"), 2)
+    return store.versions()
+
+
+#: Version from which puts of the upkeep job come after the deletes: 2026-03-06 UTC in milliseconds.
+LATER_PUTS = 1772755200000
+
+
+def cell_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tables after early puts, all deletes, late puts and a compaction; every cell's newest version.
+
+    Late puts bring deleted cells back, but not their deleted versions.
+    """
+    puts = read_table(spark, data_dir, "cell_puts")
+    store = CellStore(spark, work_dir(spark, "cell_table_upkeep"))
+    store.put(puts.where(F.col("version") < LATER_PUTS), 1)
+    store.delete(read_table(spark, data_dir, "cell_deletes"), 2)
+    store.put(puts.where(F.col("version") >= LATER_PUTS), 3)
+    store.compact()
+    return store.current()
 
 
 def unnamed_device_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +190,14 @@ FROM r LEFT JOIN lat ON lat.table_name = r.table_name AND lat.row_key = r.row_ke
 WHERE rn > coalesce(n, 0)
 """
 
+CELL_TABLE_UPKEEP_SQL = f"""
+WITH early AS ({CELL_DELETE_SQL.replace("FROM cell_puts", f"FROM cell_puts WHERE version < {LATER_PUTS}")}),
+stored AS (SELECT table_name, row_key, family, qualifier, version, value FROM early UNION ALL
+           SELECT table_name, row_key, family, qualifier, version, value FROM cell_puts WHERE version >= {LATER_PUTS})
+SELECT table_name, row_key, family, qualifier, value, version FROM stored
+QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY version DESC, value DESC) = 1
+"""
+
 UNNAMED_DEVICE_OWNERS_SQL = f"""
 WITH c AS (SELECT * FROM ({CELL_DELETE_SQL}) WHERE table_name = 'ops:device_meta'),
 n AS (SELECT row_key, arg_max(value, version) AS name FROM c WHERE family = 'info' AND qualifier = 'name' GROUP BY row_key),
