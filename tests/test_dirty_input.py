@@ -13,9 +13,9 @@ from tidewater.functions.text import strict_int, strict_long
 from tidewater.functions.time import utc_format
 from tidewater.operators import eventtime
 from tidewater.sinks import custom
-from tidewater.sources import kafka
 from tidewater.streaming.lateness import firings, late_window_stream
 from tidewater.streaming.sinks import read_or_empty
+from tidewater.streaming.stateful import delivered, delivery_stream
 
 
 @pytest.mark.parametrize("text,value", [("12", 12), ("-3", -3), ("2\r", None), ("2\n", None), ("2 ", None), ("", None)])
@@ -50,13 +50,14 @@ def test_utc_text_ignores_clock_changes(spark):
 def test_very_late_messages_are_delivered(spark):
     root = tempfile.mkdtemp(prefix="tw-late-")
     start = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, msg_id string"
     for hours, name in ((0, "a"), (5, "b"), (-6, "c"), (9, "a")):
-        row = (name, start + dt.timedelta(hours=hours))
-        spark.createDataFrame([row], "msg_id string, timestamp timestamp").coalesce(1).write.mode("append").parquet(f"{root}/in")
-    stream = spark.readStream.schema("msg_id string, timestamp timestamp").option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-    (kafka.deliver_once_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
+        row = ("t", 0, hours + 6, start + dt.timedelta(hours=hours), None, None, name)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    (delivery_stream(stream).writeStream.format("parquet").option("path", f"{root}/out")
      .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start().awaitTermination())
-    assert sorted(r.msg_id for r in spark.read.parquet(f"{root}/out").collect()) == ["a", "b", "c"]
+    assert sorted(r.msg_id for r in delivered(spark.read.parquet(f"{root}/out")).collect()) == ["a", "b", "c"]
 
 
 def test_window_that_only_a_late_reading_reaches(spark):

@@ -221,3 +221,17 @@ def test_folds_split_over_buckets(spark, target_rows):
         exp_hist.append({x: seen.count(x) for x in set(seen)})
     assert [r.top for r in top.orderBy("seq").collect()] == exp_top
     assert [dict(r.counts) for r in hist.orderBy("seq").collect()] == exp_hist
+
+
+def test_count_windows_reach_over_blocks(spark):
+    rows = readings(spark, [*range(40)])
+    got = {r.seq: r.vcs for r in windows.count_sliding(rows, ["id"], 5, 2, block_rows=7).collect()}
+    assert got == {n: [*range(max(0, n - 5), n)] for n in range(2, 41, 2)}
+
+
+def test_weighted_average_of_large_scores(spark, tmp_path):
+    from tidewater.plans.routing import weighted_avg
+    most = 2**31 - 1
+    rows = [("a", most, most)] * 3 + [("b", 4, 1), ("b", 1, 2), ("b", None, 5), ("c", 3, 0), ("d", None, None)]
+    spark.createDataFrame(rows, "name string, score int, weight int").write.parquet(f"{tmp_path}/scores.parquet")
+    assert {r.name: r.avg_score for r in weighted_avg(spark, str(tmp_path)).collect()} == {"a": float(most), "b": 2.0, "c": None, "d": None}

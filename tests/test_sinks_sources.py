@@ -151,6 +151,8 @@ def test_kafka_sensor_ingest_matches_python(spark, sf001):
 def test_dedup_stream_drops_retries(spark):
     src = tempfile.mkdtemp(prefix="tw-msgs-")
     import datetime as dt
+
+    from tidewater.streaming.stateful import delivered, delivery_stream
     # Topic records made up for the test: one retry of message a on another partition.
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     def hdr(m):
@@ -164,10 +166,10 @@ def test_dedup_stream_drops_retries(spark):
     df.where("offset = 0 and partition = 0").coalesce(1).write.parquet(f"{src}/log")
     df.where("not (offset = 0 and partition = 0)").coalesce(1).write.mode("append").parquet(f"{src}/log")
     stream = kafka.stream_topic_log(spark, f"{src}/log").withColumn("msg_id", kafka.message_id())
-    q = (kafka.deliver_once_stream(stream).writeStream.format("memory").queryName("dedup_test")
+    q = (delivery_stream(stream).writeStream.format("memory").queryName("dedup_test")
          .option("checkpointLocation", f"{src}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
-    got = sorted((r.msg_id, r.partition, r.offset) for r in spark.table("dedup_test").collect())
+    got = sorted((r.msg_id, r.partition, r.offset) for r in delivered(spark.table("dedup_test")).collect())
     assert got == [("a", 0, 0), ("b", 0, 1)]
 
 

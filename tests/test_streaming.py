@@ -1,5 +1,6 @@
 """Streaming jobs: stopped and restarted runs give the same result as one uninterrupted run."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -462,3 +463,46 @@ def test_compacted_counts_equal_full_history(spark):
     got = {r.word: r.cnt for r in latest_with_snapshot(spark, sink, snap, ["word"], ["cnt"]).collect()}
     assert got == {r.word: r.cnt for r in jobs.word_counts(spark, sink).collect()} == {
         "a": 2, "b": 2, "c": 3, "d": 1}
+
+
+def test_an_earlier_copy_replaces_a_delivered_one_across_restarts(spark, tmp_path):
+    from tidewater.streaming.sinks import versioned_writer
+    from tidewater.streaming.stateful import delivered, delivery_stream
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, msg_id string"
+    at = [dt.datetime(2026, 3, 2, 0, 0, second, tzinfo=dt.timezone.utc) for second in range(9)]
+    batches = [[("t", 0, 5, at[5], b"k", b"late", "a"), ("t", 0, 6, at[6], None, None, None), ("t", 1, 1, at[1], None, b"b", "b")],
+               [("t", 1, 2, at[2], b"k", b"first", "a"), ("t", 0, 7, at[7], b"k", b"later", "a"), ("t", 1, 3, at[6], None, None, None)],
+               [("t", 2, 0, at[2], b"k", b"tie", "a"), ("t", 0, 1, at[1], None, b"b0", "b")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        (delivery_stream(spark.readStream.schema(schema).parquet(f"{tmp_path}/log")).writeStream
+         .foreachBatch(versioned_writer(f"{tmp_path}/out")).option("checkpointLocation", f"{tmp_path}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    got = delivered(spark.read.parquet(f"{tmp_path}/out").drop("batch_id")).collect()
+    assert sorted((r.partition, r.offset, r.msg_id, r.value) for r in got) == [
+        (0, 1, "b", b"b0"), (0, 6, None, None), (1, 2, "a", b"first"), (1, 3, None, None)]
+
+
+def test_a_table_that_two_rules_share_outlives_one_of_them(spark, tmp_path):
+    import json
+    import uuid
+
+    from tidewater.sinks.cell_tables import CellTables
+    from tidewater.streaming.dimensions import dimension_stream, dimension_tables
+
+    def rule(source):
+        return {"source_table": source, "sink_table": "people", "sink_family": "info", "sink_columns": "id,name", "sink_row_key": "id"}
+
+    def feed(rules, changes):
+        spark.createDataFrame(rules, "pos long, value string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/rules")
+        spark.createDataFrame(changes, "partition int, offset long, timestamp timestamp, value string").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/changes")
+        dimension_stream(spark, f"{tmp_path}/rules", f"{tmp_path}/changes", f"{tmp_path}/state", f"{tmp_path}/checkpoint", store)
+        return sorted((r.row_key, r.qualifier, r.value) for r in dimension_tables(store, f"{tmp_path}/state").collect())
+
+    store = CellTables(spark, f"shared_{uuid.uuid4().hex[:8]}", f"{tmp_path}/tables")
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(0, i, now, json.dumps({"table": t, "type": "insert", "data": {"id": i, "name": n}})) for i, (t, n) in enumerate([("users", "ann"), ("staff", "bo")])]
+    created = [(i, json.dumps({"before": None, "after": rule(t), "op": "c"})) for i, t in enumerate(["users", "staff"])]
+    assert feed(created, rows) == [("0", "id", "0"), ("0", "name", "ann"), ("1", "id", "1"), ("1", "name", "bo")]
+    assert feed([(2, json.dumps({"before": rule("users"), "after": None, "op": "d"}))], []) == [("1", "id", "1"), ("1", "name", "bo")]

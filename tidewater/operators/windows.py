@@ -134,20 +134,24 @@ def count_tumbling(df: DataFrame, key: Sequence[str], size: int, seq: str = "seq
             .drop("_n", "_rows"))
 
 
+#: Rows of a key that one task takes at once for its count windows.
+BLOCK_ROWS = 1 << 16
+
+
 def count_sliding(df: DataFrame, key: Sequence[str], size: int, slide: int, seq: str = "seq",
-                  target_rows: int | None = None) -> DataFrame:
+                  target_rows: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """At every ``slide``-th row of a key, its last ``size`` rows (fewer at the start), oldest first.
 
-    Each row is sent to the (at most ``ceil(size / slide)``) firing positions whose frame holds
-    it, and every firing is one small group, so no window frame crosses task boundaries.
+    The rows of a key are cut into blocks of row numbers. The last ``size - 1`` rows of a block are also
+    sent to the next one, so a plain row frame works inside each and no other row is copied.
     Output: key columns, seq of the firing row, vcs.
     """
-    bucket = auto_bucket(df, seq, target_rows)
-    numbered = keyed_row_number(df, key, seq, bucket=bucket)
-    fires = F.filter(F.sequence(F.col("rn"), F.col("rn") + size - 1), lambda k: k % slide == 0)
-    return (numbered.withColumn("_fire", F.explode(fires))
-            .groupBy(*key, "_fire")
-            .agg(F.max(F.when(F.col("rn") == F.col("_fire"), F.col(seq))).alias(seq),
-                 F.array_sort(F.collect_list(F.struct(F.col("rn").alias("r"), F.col("vc").alias("v")))).alias("_rows"))
-            .where(F.col(seq).isNotNull())
+    block_rows = max(block_rows, size)
+    numbered = keyed_row_number(df, key, seq, target_rows)
+    block, place = F.floor((F.col("rn") - 1) / block_rows), (F.col("rn") - 1) % block_rows
+    blocks = F.when(place > block_rows - size, F.array(block, block + 1)).otherwise(F.array(block))
+    frame = Window.partitionBy(*key, "_block").orderBy("rn").rowsBetween(1 - size, 0)
+    return (numbered.withColumn("_own", block).withColumn("_block", F.explode(blocks))
+            .withColumn("_rows", F.collect_list(F.struct(F.col("vc").alias("v"))).over(frame))
+            .where((F.col("_own") == F.col("_block")) & (F.col("rn") % slide == 0))
             .select(*key, seq, F.transform("_rows", lambda r: r["v"]).alias("vcs")))

@@ -11,8 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import aggregates
 from tidewater.functions.sql import register_functions
-from tidewater.operators import running, topn
+from tidewater.operators import folds, running, topn
 from tidewater.operators.common import valid_readings
 from tidewater.session import read_table
 
@@ -189,6 +190,33 @@ SELECT id, CAST(rnk AS INT) AS rnk, vc FROM (
 """
 
 
+def level_deadband(spark: SparkSession, data_dir: str, step: folds.Step = folds.deadband(10)) -> DataFrame:
+    """Each sensor's readings thinned to those that moved by more than 10 from the last one kept.
+
+    Any other fold with the same output can be given as ``step``.
+    """
+    rows = _valid(spark, data_dir, "seq", "id", "ts", "vc")
+    return folds.fold_rows(rows, step, None, "seq long, id string, ts long, vc int, skipped long")
+
+
+def level_quartiles(spark: SparkSession, data_dir: str, function=aggregates.quantiles(25, 50, 75)) -> DataFrame:
+    """Each sensor's quartile levels as rows, by a user-written table aggregate called from SQL.
+
+    Missing levels, the error code -1 and the spike 99999 don't count. ``function`` can be replaced.
+    """
+    aggregates.register_table_aggregate(spark, "quartiles", function, "id string", "pct int, vc int")
+    rows = _valid(spark, data_dir, "id", "vc").where("vc NOT IN (-1, 99999)")
+    aggregates.value_counts(rows, "id", "vc").createOrReplaceTempView("level_counts")
+    return spark.sql("SELECT id, pct, vc FROM quartiles(TABLE(level_counts) PARTITION BY id ORDER BY value)")
+
+
+LEVEL_QUARTILES_SQL = """
+WITH r AS (SELECT id, vc, row_number() OVER (PARTITION BY id ORDER BY vc) AS k, count(*) OVER (PARTITION BY id) AS n
+           FROM readings WHERE id IS NOT NULL AND vc NOT IN (-1, 99999))
+SELECT id, CAST(pct AS INTEGER) AS pct, min(vc) AS vc FROM r, (VALUES (25), (50), (75)) p(pct) WHERE k * 100 >= pct * n GROUP BY id, pct
+"""
+
+
 def hash_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the Java string hash of its sensor id, through the SQL function ``java_hash``."""
     register_functions(spark)

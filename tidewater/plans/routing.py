@@ -227,9 +227,9 @@ def weighted_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted average score per name: sum(score * weight) / sum(weight), without overflow."""
     scores = read_table(spark, data_dir, "scores")
     both = F.col("score").isNotNull() & F.col("weight").isNotNull()
-    sw = F.sum(F.when(both, F.col("score").cast("long") * F.col("weight").cast("long")))
-    w = F.sum(F.when(both, F.col("weight").cast("long")))
-    return scores.groupBy("name").agg(F.try_divide(sw.cast("double"), w).alias("avg_score"))
+    score, weight = F.col("score").cast("decimal(10, 0)"), F.col("weight").cast("decimal(10, 0)")
+    sw, w = F.sum(F.when(both, score * weight)), F.sum(F.when(both, weight))
+    return scores.groupBy("name").agg(F.try_divide(sw.cast("double"), w.cast("double")).alias("avg_score"))
 
 
 WEIGHTED_AVG_SQL = """

@@ -78,12 +78,3 @@ def deliver_once(records: DataFrame, id_col: str = "msg_id") -> DataFrame:
               .select(id_col, "_r.*"))
     return chosen.unionByName(records.where(F.col(id_col).isNull()))
 
-
-def deliver_once_stream(records: DataFrame, id_col: str = "msg_id") -> DataFrame:
-    """Streaming deduplication by message id: the first record seen of each id is kept.
-
-    Seen ids stay in the checkpointed state, without a time limit: a message may arrive any time
-    after it was produced, and so may its retry, also after a restart. The state takes one entry
-    for each id, spread over the shuffle partitions.
-    """
-    return records.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])

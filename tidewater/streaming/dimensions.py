@@ -78,6 +78,9 @@ def dimension_stream(spark: SparkSession, rules_source: str, changes_source: str
                    if r.table_name}
         store.apply_actions(actions)
         rules = cdc.final_rules(read_or_empty(spark, f"{root}/rule_log", RULE_FEED))
+        for rule in rules.select("sink_table", "sink_family").collect() if touched else ():
+            # a table that a deleted rule shared with one still in force was dropped above and comes back
+            store.create(namespace, rule.sink_table, (rule.sink_family or "").split(","))
         routed = cdc.route_changes(cdc.clean_changes(parsed), rules)
         touched |= {r.sink_table for r in routed.select("sink_table").distinct().collect()}
         if batch_id > 0 and actions.limit(1).count() == 0:

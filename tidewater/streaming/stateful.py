@@ -176,3 +176,55 @@ def changelog_stream(readings: DataFrame) -> DataFrame:
     return rows.groupBy("id").transformWithStateInPandas(
         statefulProcessor=SumChangelogProcessor(), outputStructType=CHANGELOG_OUTPUT,
         outputMode="Append", timeMode="None")
+
+
+DELIVERY_OUTPUT = T.StructType([
+    T.StructField("change", T.StringType()), T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("msg_id", T.StringType()), T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType())])
+
+
+class DeliveryProcessor(StatefulProcessor):
+    """Delivers the earliest copy of a message, and takes back a later one delivered before it came."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.delivered = handle.getValueState("delivered", T.StructType([
+            T.StructField("micros", T.LongType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+            T.StructField("topic", T.StringType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        earliest = pd.concat(list(rows)).sort_values(["micros", "partition", "offset"]).iloc[0]
+        place = (int(earliest["micros"]), int(earliest["partition"]), int(earliest["offset"]))
+        before = tuple(self.delivered.get()) if self.delivered.exists() else None
+        out = []
+        if before is None or place < before[:3]:
+            if before:
+                out.append(("retract", before[3], before[1], before[2], key[0], None, None))
+            out.append(("deliver", earliest["topic"], *place[1:], key[0], earliest["key"], earliest["value"]))
+            self.delivered.update((*place, earliest["topic"]))
+        yield pd.DataFrame(out, columns=DELIVERY_OUTPUT.names)
+
+    def close(self) -> None:
+        pass
+
+
+def delivery_stream(records: DataFrame) -> DataFrame:
+    """Topic records with their ``msg_id`` as changes that deliver each message once, whatever order copies come in.
+
+    The earliest copy by timestamp, partition and offset counts. If it comes after another has been delivered,
+    that one is retracted. The state keeps the place of one copy for each id, so earlier records needn't be
+    read again. Records without an id are all delivered. :func:`delivered` nets the stored changes.
+    """
+    named = records.where(F.col("msg_id").isNotNull()).select(
+        "msg_id", F.unix_micros("timestamp").alias("micros"), "partition", "offset", "topic", "key", "value")
+    changes = named.groupBy("msg_id").transformWithStateInPandas(
+        statefulProcessor=DeliveryProcessor(), outputStructType=DELIVERY_OUTPUT, outputMode="Append", timeMode="None")
+    unnamed = records.where(F.col("msg_id").isNull()).select(F.lit("deliver").alias("change"), *DELIVERY_OUTPUT.names[1:])
+    return changes.unionByName(unnamed)
+
+
+def delivered(changes: DataFrame) -> DataFrame:
+    """The records that stay delivered after all changes: topic, partition, offset, msg_id, key, value."""
+    place = ["topic", "partition", "offset"]
+    return changes.where("change = 'deliver'").drop("change").join(changes.where("change = 'retract'").select(*place), place, "left_anti").select(
+        *DELIVERY_OUTPUT.names[1:])
