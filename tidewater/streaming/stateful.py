@@ -225,6 +225,7 @@ def delivery_stream(records: DataFrame) -> DataFrame:
 
 def delivered(changes: DataFrame) -> DataFrame:
     """The records that stay delivered after all changes: topic, partition, offset, msg_id, key, value."""
-    place = ["topic", "partition", "offset"]
-    return changes.where("change = 'deliver'").drop("change").join(changes.where("change = 'retract'").select(*place), place, "left_anti").select(
-        *DELIVERY_OUTPUT.names[1:])
+    named = F.struct("msg_id", "key", "value")
+    return (changes.groupBy("topic", "partition", "offset")
+            .agg(F.bool_or(F.col("change") == "retract").alias("gone"), F.max_by(named, F.col("change") == "deliver").alias("record"))
+            .where("NOT gone").select("topic", "partition", "offset", "record.*"))
