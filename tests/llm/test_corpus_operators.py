@@ -289,3 +289,40 @@ def test_mix_meets_targets_and_follows_the_schedule(spark):
     early = [p < 0.5 for r in rows if r.source == "a" for p in r.mix.positions]
     assert 0.55 < np.mean(early) < 0.7  # the weight falls from 1.5 to 0.5: five eighths come in the first half
     assert mixing.mixed_order(docs, schedule).columns == docs.columns
+
+
+def test_number_signs_are_no_letters(spark):
+    model = languages.fit_languages(documents(spark, [sentence(20) for _ in range(30)]))
+    found = languages.identify(documents(spark, ["²", "½ ①", "² " + sentence(20)]), model).collect()
+    assert [r.language.lang for r in found] == ["und", "und", "en"]
+
+
+def test_queries_with_one_id_have_their_own_neighbours(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (0, [50.0, 1.0]), (1, [1.0, 1.0]), (2, [51.0, 1.0])], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table.where("vec_id = 0"), table, 2, share=1.0).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    a, b = sentence(40), sentence(40)
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a)], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == sorted([a, b])
+
+
+def test_unknown_changes_leave_entries_in_force(spark):
+    entries = spark.createDataFrame([("a", "bad.org", "block", "add", 1), ("a", "bad.org", "block", None, 2), ("a", "bad.org", "block", "note", 3)],
+                                    "list string, domain string, action string, change string, changed_at int")
+    captures = spark.createDataFrame([("http://bad.org/", 5, "x")], "url string, fetched_at int, _host string")
+    found = url_filters.filter_captures(captures, entries).first()
+    assert found.listed.blocked and found._host == "x"
+
+
+def test_totals_before_the_first_commit(spark, tmp_path):
+    assert token_counts.token_totals(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark):
+    names = ["target", "start", "share", "source_size", "pieces", "position", "row", "_order", "_size", "_kept", "id", "digest", "print", "_bucket", "column0"]
+    docs = documents(spark, [sentence(9) for _ in range(20)]).selectExpr("*", *[f"{i} AS {name}" for i, name in enumerate(names)])
+    for found in (mixing.mixed_order(docs, mixing.ranked_schedule(docs)), simhash.drop_near_duplicates(docs)):
+        assert found.columns == docs.columns and all(tuple(r)[5:] == tuple(range(len(names))) for r in found.collect())

@@ -38,6 +38,12 @@ BROADCAST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; the pattern also finds number signs such as a raised 2."""
+    found = _LETTER.search(text)
+    return bool(found) and (found[0].isalpha() or any(map(str.isalpha, text)))
+
+
 #: ASCII bytes other than letters become spaces: digits and punctuation belong to no language.
 _LETTERS = bytes(b if chr(b).isalpha() or b >= 128 else 32 for b in range(256))
 
@@ -94,7 +100,7 @@ class LanguageModel:
         Texts without a letter are ``und``, with cosine 0, and rejected.
         """
         names, scores, rejected = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
-        real = [i for i, x in enumerate(texts) if x and _LETTER.search(x)]
+        real = [i for i, x in enumerate(texts) if x and has_letter(x)]
         for at in range(0, len(real) if self.languages else 0, 64):
             part = real[at:at + 64]
             rows = vectors([texts[i] for i in part], self.idf)

@@ -134,10 +134,11 @@ def _searcher(wanted: pa.Table, trees: int, seed: int, k: int, share: float, blo
         for dims, (near, visit) in found.items():
             if held[dims]:
                 visit(held[dims])
-            for query, (ids, far) in zip(kinds[dims][0], near):
+            for number, (query, (ids, far)) in enumerate(zip(kinds[dims][0], near)):
                 if len(ids):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(far)],
-                                                     ["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(ids), dims << 32 | number)), pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(far)],
+                        ["query", "query_id", "vec_id", "score"])
 
     return search
 
@@ -152,16 +153,16 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, *, v
 
     Vectors that are null, all zero, or hold a null or a value that isn't finite take no part, nor
     do rows without an id. A query is compared with vectors of its own length only. Repeated ids are
-    rows of their own. Without queries or vectors there are no rows.
+    rows of their own, so two queries with one id get their neighbours each. Without queries or vectors there are no rows.
     """
     queries, rows = _usable(queries, vector, vec_id), _usable(vectors, vector, vec_id)
     passes = max(1, -(-queries.count() // QUERY_ROWS))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
     checkpoint_root(rows.sparkSession)
     found = None
     for number in range(passes):
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).toArrow()
-        near = rows.mapInArrow(_searcher(part, trees, seed, k, share, block_rows), "query_id long, vec_id long, score double")
+        near = rows.mapInArrow(_searcher(part, trees, seed, k, share, block_rows), "query long, query_id long, vec_id long, score double")
         near = near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
         found = near if found is None else found.unionByName(near)
     return found

@@ -275,16 +275,22 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", doc_id: str = "
                          distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row, that of the smallest id, for each group of near duplicates.
 
-    Of repeated rows with that id one stays, whichever sorts first by text. Rows without an id
-    can't stand for a group and always stay.
+    Different texts with one id are documents of their own. Of rows that repeat both one stays. Rows without
+    an id can't stand for a group and always stay.
     """
-    kept = near_duplicates(docs.where(F.col(doc_id).isNotNull()), text=text, doc_id=doc_id, shingle=shingle,
-                           distance=distance).select(F.col("component_id").alias("_kept")).distinct()
-    named = docs.join(kept, docs[doc_id] == F.col("_kept"), "left_semi")
-    repeated = named.groupBy(F.col(doc_id).alias("_kept")).count().where("count > 1")
-    once = named.join(repeated, named[doc_id] == F.col("_kept"), "left_anti")
-    several = named.join(repeated, named[doc_id] == F.col("_kept"), "left_semi").dropDuplicates([doc_id])
-    return once.unionByName(several).unionByName(docs.where(F.col(doc_id).isNull()))
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    prints = rows.where("id IS NOT NULL").select("id", "digest", _fingerprints(shingle)("text").alias("print")).checkpoint()
+    groups = connected_components(link_fingerprints(prints.select("print"), distance))
+    least = prints.groupBy("print").agg(F.min(F.struct("id", "digest")).alias("first"))
+    kept = least.join(groups, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print").alias("group")).agg(
+        F.min("first").alias("first")).select("first.*")
+    rows = rows.drop("text")
+    named = rows.join(kept, ["id", "digest"], "left_semi")
+    repeated = prints.groupBy("id", "digest").count().where("count > 1")
+    once = named.join(repeated, ["id", "digest"], "left_anti")
+    several = named.join(repeated, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
+    return once.unionByName(several).select("row.*").unionByName(docs.where(F.col(doc_id).isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

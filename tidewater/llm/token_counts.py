@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.streaming.sinks import read_or_empty
+
 #: How public byte-level vocabularies of 50,256 ranks split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -81,9 +83,9 @@ def commit_batch(changes: DataFrame, rollup: str, batch: int) -> None:
 
 
 def token_totals(spark: SparkSession, rollup: str) -> DataFrame:
-    """Current ``documents`` and ``tokens`` of every group that has any, over all committed batches."""
+    """Current ``documents`` and ``tokens`` of every group that has any, over all committed batches; none before the first."""
     schema = "source string, lang string, tokenizer string, documents long, tokens long"
-    return _totals(spark.read.schema(schema).parquet(rollup))
+    return _totals(read_or_empty(spark, rollup, schema))
 
 
 def document_image(tokens: Column, tokenizer: Column, source: str = "source", lang: str = "lang") -> Column:

@@ -40,9 +40,9 @@ def list_intervals(entries: DataFrame) -> DataFrame:
     ``remove``) and ``changed_at``. An entry holds from its addition to the next change of the same
     list, action and domain; ``ends`` is null while it still holds. Adding it twice is one entry
     after another. Of changes at one instant a removal comes first. Entries without a domain, action
-    or time are ignored.
+    or time, and changes other than these two, are ignored.
     """
-    known = entries.where("domain IS NOT NULL AND changed_at IS NOT NULL AND action IN ('block', 'allow')")
+    known = entries.where("domain IS NOT NULL AND changed_at IS NOT NULL AND action IN ('block', 'allow') AND change IN ('add', 'remove')")
     own = Window.partitionBy("list", "action", "domain").orderBy("changed_at", F.col("change") == "add")
     return (known.withColumn("domain", F.lower("domain")).withColumn("ends", F.lead("changed_at").over(own))
             .where("change = 'add' AND (ends IS NULL OR ends > changed_at)")
@@ -80,12 +80,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, url: str = "url"
     nothing. A column called ``result`` is replaced; others pass through.
     """
     columns = [F.col(f"`{c}`") for c in captures.columns if c.lower() != result.lower()]
-    named = captures.select(*columns, host_of(F.col(url)).alias("_host"), F.col(fetched_at).alias("_fetched"))
+    named = captures.select(F.struct(*columns).alias("row"), host_of(F.col(url)).alias("_host"), F.col(fetched_at).alias("_fetched"))
     hosts = named.where("_host IS NOT NULL").select(F.col("_host").alias("host")).distinct()
     line = host_timelines(hosts, list_intervals(entries)).select(*[F.col(c).alias(f"_line_{c}") for c in
                                                                   ("host", "begins", "ends", "n_block", "n_allow")])
     found = named.join(line, F.expr("_host = _line_host AND _fetched >= _line_begins "
                                     "AND (_line_ends IS NULL OR _fetched < _line_ends)"), "left")
     block, allow = (F.coalesce(F.col(f"_line_n_{x}"), F.lit(0)) for x in ("block", "allow"))
-    return found.select(*columns, F.struct(F.col("_host").alias("host"), block.alias("n_block"), allow.alias("n_allow"),
+    return found.select("row.*", F.struct(F.col("_host").alias("host"), block.alias("n_block"), allow.alias("n_allow"),
                                            ((block > 0) & (allow == 0)).alias("blocked")).alias(result))
