@@ -235,3 +235,10 @@ def test_weighted_average_of_large_scores(spark, tmp_path):
     rows = [("a", most, most)] * 3 + [("b", 4, 1), ("b", 1, 2), ("b", None, 5), ("c", 3, 0), ("d", None, None)]
     spark.createDataFrame(rows, "name string, score int, weight int").write.parquet(f"{tmp_path}/scores.parquet")
     assert {r.name: r.avg_score for r in weighted_avg(spark, str(tmp_path)).collect()} == {"a": float(most), "b": 2.0, "c": None, "d": None}
+
+
+def test_delay_that_each_reading_needs(spark):
+    # Windows of 10 s: the fourth reading's ends at 20 s, when 22 s have been seen; the fifth's at 20 s after 25 s.
+    rows = readings(spark, [(1_000, 1), (12_000, 1), (22_000, 1), (15_000, 1), (25_000, 1), (19_999, 1)])
+    got = eventtime.delay_costs(rows, 10_000).orderBy("delay_s").collect()
+    assert [tuple(r) for r in got] == [(0, 4, 2, 2 / 6), (3, 1, 1, 1 / 6), (6, 1, 0, 0.0)]

@@ -64,6 +64,21 @@ def too_late(readings: DataFrame, size: int, delay: int, lateness: int,
     return marked.where(closed_for(F.col("ts"), size, delay + lateness)).drop(MAX_BEFORE)
 
 
+def delay_costs(readings: DataFrame, size: int, target_rows: int | None = None) -> DataFrame:
+    """What each watermark delay, in whole seconds, would lose: ``delay_s, cnt, lost, lost_share``.
+
+    ``cnt`` rows need exactly this delay for their window of ``size`` to be still open when they come, and
+    ``lost`` rows need more. There is a row for each delay that any row needs; the table that the totals are
+    summed over has no more rows than the stream's greatest lateness has seconds. No rows give none.
+    """
+    marked = with_max_before(readings, target_rows=target_rows)
+    behind = F.col(MAX_BEFORE) - window_end(F.col("ts"), size)
+    needed = F.greatest(F.floor(F.coalesce(behind, F.lit(-1)) / 1000) + 1, F.lit(0)).cast("long")
+    counts = marked.groupBy(needed.alias("delay_s")).agg(F.count("*").alias("cnt"))
+    more = F.sum("cnt").over(Window.orderBy(F.desc("delay_s"))) - F.col("cnt")
+    return counts.select("delay_s", "cnt", more.alias("lost"), (more / F.sum("cnt").over(Window.partitionBy())).alias("lost_share"))
+
+
 def late_firings(readings: DataFrame, size: int, delay: int, lateness: int, key: str = "id",
                  target_rows: int | None = None) -> DataFrame:
     """Every firing of per-key tumbling windows with allowed lateness.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import joins, transforms
 from tidewater.sources.lines import SENSOR, good_rows, parse_lines
-from tidewater.session import read_table
+from tidewater.session import read_table, work_dir
 
 _GOOD_LINE = """
   SELECT line_id, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INT) AS vc,
@@ -77,10 +77,13 @@ SELECT seq, vc, CASE WHEN vc % 2 = 0 THEN 'even' ELSE 'odd' END AS branch FROM r
 
 
 def route_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings routed to sensor_1, sensor_2 or main; the first matching route wins."""
+    """Readings routed to sensor_1, sensor_2 or main, the first match winning, as read from a folder for each route."""
     rows = read_table(spark, data_dir, "readings").select("seq", "id", "ts", "vc")
-    return transforms.route(rows, [("sensor_1", F.col("id") == "sensor_1"),
-                                   ("sensor_2", F.col("id") == "sensor_2")])
+    routed = transforms.route(rows, [("sensor_1", F.col("id") == "sensor_1"),
+                                     ("sensor_2", F.col("id") == "sensor_2")])
+    folder = work_dir(spark, "route_by_tag")
+    transforms.write_routes(routed, folder)
+    return spark.read.schema(routed.schema).parquet(folder)
 
 
 ROUTE_BY_TAG_SQL = """

@@ -338,6 +338,18 @@ FROM v
 """
 
 
+def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each watermark delay in seconds, how many readings 10 s windows would lose."""
+    return eventtime.delay_costs(_valid(spark, data_dir, "seq", "ts"), WINDOW_MS)
+
+
+WATERMARK_TUNING_SQL = _MAX_BEFORE + """,
+n AS (SELECT CAST(greatest(floor((coalesce(m, ws) - ws - 10000) / 1000.0) + 1, 0) AS BIGINT) AS delay_s, count(*) AS cnt FROM v GROUP BY 1)
+SELECT delay_s, cnt, CAST(sum(cnt) OVER (ORDER BY delay_s DESC) - cnt AS BIGINT) AS lost,
+       (sum(cnt) OVER (ORDER BY delay_s DESC) - cnt) / sum(cnt) OVER () AS lost_share FROM n
+"""
+
+
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose 10 s window closed for good (2 s delay plus 3 s allowed lateness)."""
     return eventtime.too_late(_valid(spark, data_dir, "seq", "id", "ts", "vc"), WINDOW_MS,
