@@ -7,6 +7,7 @@ written (``1.50`` stays ``1.50``).
 
 from __future__ import annotations
 
+import decimal
 import json
 
 import pandas as pd
@@ -96,3 +97,30 @@ def number_in_data(name: str):
         return pd.Series([str(n) if isinstance(n, _Number) else None for n in numbers], dtype="object")
 
     return number
+
+
+CENT = decimal.Decimal("0.01")
+EXACT = decimal.Context(prec=200, rounding=decimal.ROUND_HALF_UP)
+MOST_CENTS = decimal.Decimal(10) ** 36
+
+
+def amount_of(data, quantity: str, price: str) -> decimal.Decimal | None:
+    """``quantity`` times ``price`` to the cent, half up; None unless both are numbers and the result fits 38 digits."""
+    factors = [data.get(name) if isinstance(data, dict) else None for name in (quantity, price)]
+    if not all(isinstance(f, _Number) for f in factors):
+        return None
+    try:
+        amount = EXACT.quantize(EXACT.multiply(*map(decimal.Decimal, factors)), CENT)
+    except decimal.DecimalException:
+        return None
+    return amount if abs(amount) < MOST_CENTS else None
+
+
+def amount_in_data(quantity: str, price: str):
+    """A function of message texts: the exact amount that two numbers in ``data`` give, else null."""
+    @F.pandas_udf(T.DecimalType(38, 2))
+    def amount(values: pd.Series) -> pd.Series:
+        found = ((parse_object(text) or {}).get("data") for text in values)
+        return pd.Series([amount_of(data, quantity, price) for data in found], dtype="object")
+
+    return amount

@@ -193,3 +193,17 @@ def latest_images(routed: DataFrame) -> DataFrame:
     non-null column in the first non-empty family of the rule.
     """
     return images_from_latest(latest_changes(routed))
+
+
+CELL = ["sink_table", "row_key", "family", "qualifier"]
+
+
+def cell_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cells that only one of two sets of dimension cells has, or whose values differ.
+
+    Both have sink_table, row_key, family, qualifier and value, one row per cell. Output: the
+    cell with its ``expected`` and ``stored`` values, null where it is absent.
+    """
+    both = expected.select(*CELL, F.col("value").alias("expected")).join(
+        stored.select(*CELL, F.col("value").alias("stored")), CELL, "full")
+    return both.where(~F.col("expected").eqNullSafe(F.col("stored")))

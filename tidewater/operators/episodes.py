@@ -79,3 +79,20 @@ def strongest_rises(readings: DataFrame, key: str = "id") -> DataFrame:
     return (with_low.where(rise > 0).groupBy(key).agg(F.max(best).alias("_b"))
             .select(key, (-F.col("_b.low_ts")).alias("low_ts"), "_b.low_vc", (-F.col("_b.high_ts")).alias("high_ts"),
                     "_b.high_vc", "_b.rise"))
+
+
+def daily_extent(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Per day of arrival, the most keys that alerted at once, and the first reading that made it so many.
+
+    ``readings`` has the key, seq, arrival and the boolean ``alert``. A key alerts while its latest
+    reading does, however old that is. Output: day, peak, peak_seq, peak_at.
+    """
+    latest = F.struct(F.col("seq").alias("seq"), F.col("alert").cast("int").alias("alert"))
+    known = running(readings, keys=[key], order=["seq"], bucket=auto_bucket(readings, "seq"),
+                    aggs=[Agg("_before", latest, "max", include_current=False)])
+    change = F.col("alert").cast("int") - F.coalesce("_before.alert", F.lit(0))
+    # The same buckets of seq serve the second scan, which runs over all keys together.
+    counted = running(known, keys=[], order=["seq"], bucket=None, aggs=[Agg("_extent", change, "sum")])
+    most = F.max(F.struct(F.col("_extent").alias("peak"), (-F.col("seq")).alias("neg_seq"), F.col("arrival").alias("at")))
+    return (counted.groupBy(F.to_date("arrival").alias("day")).agg(most.alias("_m"))
+            .select("day", "_m.peak", (-F.col("_m.neg_seq")).alias("peak_seq"), F.col("_m.at").alias("peak_at")))

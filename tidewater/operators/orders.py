@@ -8,7 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.cdc import newest_per_row
+from tidewater.operators.scan import Agg, auto_bucket, running
+
 ORDER_TABLES = ["order_detail", "order_info", "base_province", "sku_info", "base_trademark"]
+SALES_TABLES = ["order_detail", "sku_info", "base_trademark"]
 PAYMENT_TABLES = ["order_info", "payment_info"]
 MONEY = "decimal(38,2)"
 
@@ -58,3 +62,35 @@ def payment_balances(rows: DataFrame) -> DataFrame:
                     F.col("_order").isNotNull().alias("order_exists"), "order_amount",
                     F.coalesce("payments", F.lit(0)).alias("payments"), "paid_amount",
                     (F.coalesce("order_amount", zero) - F.coalesce("paid_amount", zero)).cast(MONEY).alias("balance")))
+
+
+PLACE = ["timestamp", "partition", "offset"]
+
+
+def _as_it_stood(rows: DataFrame, key: str, changes: DataFrame, table: str, field: str) -> DataFrame:
+    """``rows`` with ``field`` of the row of ``table`` whose id is their ``key``, as it stood at their place in the log.
+
+    Rows and changes are merged in log order and the last change is carried along per key, so a
+    product in very many lines is still split across tasks.
+    """
+    value = F.when(~F.coalesce(F.col("type") == "delete", F.lit(False)), F.col(field)).alias("value")
+    versions = changes.where(F.col("table") == table).select(
+        F.col("id").alias(key), *PLACE, F.struct(*PLACE, value).alias("_version"))
+    both = rows.unionByName(versions, allowMissingColumns=True)
+    found = running(both, keys=[key], order=PLACE, bucket=auto_bucket(both, F.unix_micros("timestamp")),
+                    aggs=[Agg("_stood", F.col("_version"), "max")])
+    return found.where(F.col("_version").isNull()).select(*rows.columns, F.col("_stood.value").alias(field))
+
+
+def sales_by_brand(changes: DataFrame) -> DataFrame:
+    """Daily sales and revenue per brand; a line counts for the brand its product had when the line last changed.
+
+    ``changes`` has table, id, timestamp, partition, offset, type, sku_id, tm_id, tm_name and the
+    line's ``amount``. Lines whose product or brand was unknown then share a null brand.
+    """
+    lines = newest_per_row(changes.where(F.col("table") == "order_detail"))
+    lines = lines.where(~F.coalesce(F.col("type") == "delete", F.lit(False))).select(*PLACE, "sku_id", "amount")
+    branded = _as_it_stood(_as_it_stood(lines, "sku_id", changes, "sku_info", "tm_id"),
+                           "tm_id", changes, "base_trademark", "tm_name")
+    return branded.groupBy(F.to_date("timestamp").alias("day"), F.col("tm_name").alias("brand")).agg(
+        F.count("*").alias("sales"), F.try_sum("amount").cast(MONEY).alias("revenue"))

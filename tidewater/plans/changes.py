@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import cdc
+from tidewater.operators import cdc, cells
 from tidewater.session import read_table, work_dir
 from tidewater.sinks.cell_tables import CellTables
 
@@ -119,6 +119,27 @@ def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "sink_table", "row_key", "family", "qualifier", "value")
 
 
+def dimension_reconcile(spark: SparkSession, data_dir: str, namespace: str = "dim") -> DataFrame:
+    """Where the stored dimension tables differ from the business database: missing, outdated and left-over cells."""
+    rules = cdc.final_rules(read_table(spark, data_dir, "config_changes"))
+    tables = rules.select("sink_table", F.concat(F.lit(namespace + ":"), "sink_table").alias("table_name")).distinct()
+    puts = read_table(spark, data_dir, "cell_puts").join(tables.select("table_name"), "table_name", "left_semi")
+    return cdc.cell_differences(dim_upsert(spark, data_dir), cells.upsert(puts).join(tables, "table_name"))
+
+
+DIMENSION_RECONCILE_SQL = f"""
+WITH wanted AS ({DIM_UPSERT_SQL}),
+targets AS (SELECT DISTINCT sink_table FROM ({_ROUTED} SELECT sink_table FROM rules)),
+kept AS (SELECT t.sink_table, p.row_key, p.family, p.qualifier, p.value
+         FROM cell_puts p JOIN targets t ON p.table_name = 'dim:' || t.sink_table
+         QUALIFY row_number() OVER (PARTITION BY p.table_name, p.row_key, p.family, p.qualifier
+                                    ORDER BY p.version DESC, p.value DESC) = 1)
+SELECT sink_table, row_key, family, qualifier, wanted.value AS expected, kept.value AS stored
+FROM wanted FULL JOIN kept USING (sink_table, row_key, family, qualifier)
+WHERE wanted.value IS DISTINCT FROM kept.value
+"""
+
+
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image each dimension row held and when it was current, routed by the final rules."""
     return cdc.image_history(_routed(spark, data_dir)).select(

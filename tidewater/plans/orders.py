@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import number_in_data
+from tidewater.functions.json import amount_in_data, number_in_data
 from tidewater.operators import cdc, orders
-from tidewater.session import read_table
+from tidewater.session import checkpoint_root, read_table
 
 _ROWS = """
 WITH m AS (SELECT "timestamp", "partition", "offset", value FROM db_changes
@@ -59,3 +59,36 @@ SELECT coalesce(o.id, p.order_id) AS order_id, o.id IS NOT NULL AS order_exists,
        CAST(coalesce(o.amount, 0) - coalesce(p.paid, 0) AS DECIMAL(38, 2)) AS balance
 FROM o FULL JOIN p ON o.id = p.order_id
 """
+
+
+def brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per brand, each order line credited to the brand its product had at the time.
+
+    The few fields needed are parsed once and stored, since lines, products and brands each read them.
+    """
+    checkpoint_root(spark)
+    fields = [F.try_element_at("_c.data", F.lit(name)).alias(name) for name in ("id", "sku_id", "tm_id", "tm_name")]
+    changes = _changes(spark, data_dir, orders.SALES_TABLES).select(
+        F.col("_c.table").alias("table"), "timestamp", "partition", "offset", F.col("_c.type").alias("type"), *fields,
+        amount_in_data("sku_num", "order_price")(F.col("value")).alias("amount"))
+    return orders.sales_by_brand(changes.where(F.col("id").isNotNull()).checkpoint())
+
+
+BRAND_SALES_SQL = _ROWS + """,
+n AS (SELECT *, row_number() OVER (ORDER BY "timestamp", "partition", "offset") AS place,
+             coalesce(type = 'delete', false) AS gone FROM k WHERE id IS NOT NULL),
+s AS (SELECT place, "timestamp", d ->> '$.sku_id' AS sku_id,
+             CASE WHEN json_type(d -> '$.sku_num') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                   AND json_type(d -> '$.order_price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN round(CAST(d ->> '$.sku_num' AS DECIMAL(15, 4)) * CAST(d ->> '$.order_price' AS DECIMAL(15, 4)), 2)
+             END AS amount
+      FROM (SELECT * FROM n WHERE tbl = 'order_detail' QUALIFY row_number() OVER (PARTITION BY id ORDER BY place DESC) = 1)
+      WHERE NOT gone),
+p AS (SELECT s.*, CASE WHEN NOT v.gone THEN v.d ->> '$.tm_id' END AS tm_id
+      FROM s ASOF LEFT JOIN (SELECT * FROM n WHERE tbl = 'sku_info') v ON s.sku_id = v.id AND s.place >= v.place),
+b AS (SELECT p.*, CASE WHEN NOT v.gone THEN v.d ->> '$.tm_name' END AS brand
+      FROM p ASOF LEFT JOIN (SELECT * FROM n WHERE tbl = 'base_trademark') v ON p.tm_id = v.id AND p.place >= v.place)
+SELECT CAST(make_timestamp(epoch_us("timestamp")) AS DATE) AS day, brand, count(*) AS sales,
+       CAST(sum(amount) AS DECIMAL(38, 2)) AS revenue
+FROM b GROUP BY ALL
+"""

@@ -16,12 +16,17 @@ from tidewater.plans.quality import ERROR_CODE, SPIKE
 from tidewater.session import read_table
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor, unbroken runs of readings above the alert threshold in force, with their peak."""
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid reading with whether its level exceeds the alert threshold in force."""
     rows = valid_readings(read_table(spark, data_dir, "readings")).select("seq", "id", "vc", "arrival")
     rules = read_table(spark, data_dir, "thresholds").where(F.col("vc").isNotNull())
-    marked = asof_threshold_join(rows, rules.select("rule_id", "arrival", "vc")).select(
-        "seq", "id", "vc", (F.col("vc") > F.col("threshold")).alias("alert"))
+    return asof_threshold_join(rows, rules.select("rule_id", "arrival", "vc")).select(
+        "seq", "id", "vc", "arrival", (F.col("vc") > F.col("threshold")).alias("alert"))
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, unbroken runs of readings above the alert threshold in force, with their peak."""
+    marked = _alerts(spark, data_dir).drop("arrival")
     return episodes.join_runs(episodes.alert_runs(marked))
 
 
@@ -38,6 +43,23 @@ FROM (SELECT *, max(vc) OVER (PARTITION BY id, run) AS top FROM g WHERE alert) G
 """
 
 
+def flood_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most sensors above the alert threshold at once: many in a flood, one if a sensor is faulty."""
+    return episodes.daily_extent(_alerts(spark, data_dir).drop("vc"))
+
+
+FLOOD_EXTENT_SQL = """
+WITH t AS (SELECT arrival, arg_max(vc, rule_id) AS vc FROM thresholds WHERE vc IS NOT NULL GROUP BY arrival),
+r AS (SELECT seq, id, vc, arrival FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL),
+j AS (SELECT r.seq, r.id, make_timestamp(epoch_us(r.arrival)) AS came, CAST(r.vc > coalesce(t.vc, 0) AS INT) AS alert
+      FROM r ASOF LEFT JOIN t ON r.arrival > t.arrival),
+c AS (SELECT *, alert - coalesce(lag(alert) OVER (PARTITION BY id ORDER BY seq), 0) AS change FROM j),
+e AS (SELECT *, CAST(sum(change) OVER (ORDER BY seq) AS BIGINT) AS extent FROM c)
+SELECT CAST(came AS DATE) AS day, extent AS peak, seq AS peak_seq, came AS peak_at FROM e
+QUALIFY row_number() OVER (PARTITION BY CAST(came AS DATE) ORDER BY extent DESC, seq) = 1
+"""
+
+
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a sensor had sent nothing for 10 seconds, with when it came back."""
     signs = read_table(spark, data_dir, "readings").where(F.col("id").isNotNull()).select(
