@@ -14,7 +14,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_stretches_have_the_ids_of_the_whole_text():
     rng, known = random.Random(1), packing._Stretches(open(FILE, encoding="utf-8").read())
-    letters = [*" \t\n\r\x0b\x1c\x1d\x85\xa0  　ab'1é東,.!²", *"      ", "'ll", "<|endoftext|>", "Rivers", "level"]
+    letters = [*" \t\n\r\x0b\x1c\x1d\x85\xa0  　ab'1é東,.!²", *"      ", "'ll", *"üßÀ×÷ǅɏ\u0301", "überfluß", "<|endoftext|>", "Rivers", "level"]
     for _ in range(4000):
         text = "".join(rng.choices(letters, k=rng.randint(0, 12)))
         assert np.frombuffer(known.ids(text), "<u4").tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

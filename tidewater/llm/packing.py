@@ -27,9 +27,18 @@ END = 0
 #: Unicode's white space characters, as a part of a character class.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: Stretches of text that byte-level vocabularies never merge across: a whole word of ASCII letters, other
+#: Letters of Latin scripts, as a part of a character class.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+
+#: Stretches of text that byte-level vocabularies never merge across: a whole word of Latin letters, other
 #: characters up to the next white space, each with the space before it, or white space.
-STRETCH = re.compile(rf" ?[A-Za-z]++(?![^\W\d_])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
+STRETCH = re.compile(rf" ?[{LATIN}]++(?![^\W\d_])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
+
+WORD = re.compile(f" ?[{LATIN}]+")
+
+#: The character that byte-level vocabularies write for each byte: itself if it can be seen, else the next one from 256 on.
+SEEN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+WRITTEN = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - set(SEEN)))}
 
 #: Stretches whose ids a worker remembers at most twice over.
 REMEMBERED = 400_000
@@ -44,12 +53,18 @@ class _Stretches(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
-        word = text[text[:1] == " ":]
-        if word.isalpha() and word.isascii():  # no need to split it; a space is written as the letter G with a dot
-            return b"".join([x.id.to_bytes(4, "little") for x in self.tokenizer.model.tokenize("\u0120" * (len(text) - len(word)) + word)])
+        if text.isascii():  # then only a space is written differently, as a letter
+            written = text.replace(" ", chr(WRITTEN[0x20]))
+            whole = written.isalpha()
+        else:
+            written = text.encode().decode("latin-1").translate(WRITTEN)
+            whole = WORD.fullmatch(text)
+        if whole:  # no need to split it
+            return b"".join([x.id.to_bytes(4, "little") for x in self.model.tokenize(written)])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, stretch: str) -> bytes:
