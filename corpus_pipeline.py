@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All rows in random order, with their shard and their slot in it."""
-    return sharding.shuffle_into_shards(docs, 40)
+    """Shards that follow the order in which ``docs`` is stored, each shuffled inside, with every row's slot."""
+    return sharding.shuffle_into_shards(docs, 40, keep_order=True)
 
 
 STAGES = [
@@ -50,10 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is written and read again."""
+    """Apply all stages to ``documents``; each one's result is written and read again, the last one's by shard."""
     docs = read_table(spark, sf_dir, "documents")
     folder = work_dir(spark, "corpus-pipeline")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    name, stage = STAGES[-1]
+    shards = stage(spark, docs, sf_dir)
+    sharding.write_shards(shards, f"{folder}/{name}")
+    return spark.read.schema(shards.schema).parquet(f"{folder}/{name}")

@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import (components, decontamination, languages, lines, mixing, neighbours, secrets, sharding, simhash,
                            token_counts, url_filters)
 
@@ -326,3 +328,31 @@ def test_extra_columns_may_have_any_name(spark):
     docs = documents(spark, [sentence(9) for _ in range(20)]).selectExpr("*", *[f"{i} AS {name}" for i, name in enumerate(names)])
     for found in (mixing.mixed_order(docs, mixing.ranked_schedule(docs)), simhash.drop_near_duplicates(docs)):
         assert found.columns == docs.columns and all(tuple(r)[5:] == tuple(range(len(names))) for r in found.collect())
+
+
+def test_shards_follow_the_stored_order(spark, tmp_path):
+    docs = spark.range(1003).selectExpr("id AS doc_id", "concat('text ', id % 50) AS text", "'x' AS stretch", "id AS start", "'f' AS file")
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "docs"))
+    read = spark.read.parquet(str(tmp_path / "docs"))
+    sharded = sharding.shuffle_into_shards(read, 10, keep_order=True, bucket_bytes=500)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    found = {}
+    for r in sorted(sharded.collect(), key=lambda r: (r.shard, r.slot)):
+        assert r.slot == len(found.setdefault(r.shard, []))
+        found[r.shard].append(r.doc_id)
+    ends = [i * 1003 // 10 for i in range(11)]
+    assert [sorted(found[i]) for i in range(10)] == [list(range(a, b)) for a, b in zip(ends, ends[1:])]
+    assert all(ids != sorted(ids) for ids in found.values())
+    assert sharding.shuffle_into_shards(read.where("false"), 10, keep_order=True).count() == 0
+
+
+def test_early_shards_of_the_pipeline_follow_the_early_weights(spark, tmp_path):
+    """The first source's weight falls during training and the second one's rises."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(4000)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    stages["mixing"](spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    sharded = stages["sharding"](spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    part = {r.shard: r.part for r in sharded.groupBy("shard").agg(F.avg((F.col("source") == "a").cast("int")).alias("part")).collect()}
+    assert len(part) == 40 and sum(part[i] for i in range(10)) / 10 > 0.45 and sum(part[i] for i in range(30, 40)) / 10 < 0.25

@@ -64,14 +64,29 @@ def _shuffler(seed: int):
     return shuffle
 
 
+def _stretches(records: DataFrame, docs: DataFrame, shards: int) -> DataFrame:
+    """``records`` with ``stretch``, the shard that their place among all stored rows of ``docs`` falls into.
+
+    Files follow each other by the number in their name. The driver holds a row for each file.
+    """
+    files = sorted(docs.groupBy("_metadata.file_name").count().collect(), key=lambda f: (len(f.file_name), f.file_name))
+    starts = np.cumsum([0, *(f["count"] for f in files)]).tolist()
+    ahead = docs.sparkSession.createDataFrame([(f.file_name, start) for f, start in zip(files, starts)], "named string, start long")
+    place = F.expr(f"((start + at + 1) * {shards} - 1) DIV {max(starts[-1], 1)}")
+    return records.join(ahead, F.col("file") == F.col("named")).withColumn("stretch", place)
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, *, text: str = "text", doc_id: str = "doc_id", seed: int = 0,
-                        bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                        bucket_bytes: int = BUCKET_BYTES, keep_order: bool = False) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, the place in the shard, gapless from 0.
 
     Every record gets a random place in one order of the whole corpus, of which each shard is a
     stretch, so the shards' row counts are at most one apart. The same rows, seed and bucket size
     give the same places, however the input is partitioned. Texts are shuffled once.
 
+    With ``keep_order``, ``docs`` has to come straight from Parquet files that were written in training order.
+    Each shard is then a stretch of that order, shuffled only inside.
+
     Records are scattered by id and text, so null ids and null, empty or very long texts are records like
     any other; rows that repeat both an id and its text share a bucket. An empty table gives no rows.
     Columns already called ``shard`` or ``slot`` are replaced; others pass through.
@@ -80,8 +95,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int, *, text: str = "text", doc
     key = F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"), F.col(text))
     size = F.coalesce(F.octet_length(text), F.lit(0)) + RECORD_BYTES
     total = docs.agg(F.sum(size)).first()[0] or 0
-    buckets = max(1, -(-total // bucket_bytes))
-    records = docs.select(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    buckets = max(1, -(-total // (bucket_bytes * (shards if keep_order else 1))))
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    if keep_order:
+        records = _stretches(docs.select(key.alias("key"), row, F.col("_metadata.file_name").alias("file"),
+                                         F.col("_metadata.row_index").alias("at")), docs, shards)
+    else:
+        records = docs.select(key.alias("key"), row, F.lit(0).alias("stretch"))
+    records = records.select((F.col("stretch") * buckets + F.pmod("key", F.lit(buckets))).alias("bucket"), "key", "row")
     counts = records.groupBy(F.col("bucket").alias("of")).count()
     before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
     ahead = counts.select("of", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"))
