@@ -1,4 +1,4 @@
-"""Stateful stream processors on ``transformWithStateInPandas``.
+"""Stateful stream processors on ``transformWithStateInPandas``, and deliveries on ``applyInPandasWithState``.
 
 Each processor receives a key's new rows of a micro-batch, orders them by ``seq`` and folds
 them into checkpointed state, so results survive restarts and match the batch operators as
@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 JUMP_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
@@ -184,41 +185,42 @@ DELIVERY_OUTPUT = T.StructType([
     T.StructField("value", T.BinaryType())])
 
 
-class DeliveryProcessor(StatefulProcessor):
-    """Delivers the earliest copy of a message, and takes back a later one delivered before it came."""
+PLACE = ["micros", "partition", "offset"]
+DELIVERED = [*PLACE, "topic", "msg_id"]
+DELIVERED_STATE = "micros array<long>, partition array<int>, offset array<long>, topic array<string>, msg_id array<string>"
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.delivered = handle.getValueState("delivered", T.StructType([
-            T.StructField("micros", T.LongType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-            T.StructField("topic", T.StringType())]))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        earliest = pd.concat(list(rows)).sort_values(["micros", "partition", "offset"]).iloc[0]
-        place = (int(earliest["micros"]), int(earliest["partition"]), int(earliest["offset"]))
-        before = tuple(self.delivered.get()) if self.delivered.exists() else None
-        out = []
-        if before is None or place < before[:3]:
-            if before:
-                out.append(("retract", before[3], before[1], before[2], key[0], None, None))
-            out.append(("deliver", earliest["topic"], *place[1:], key[0], earliest["key"], earliest["value"]))
-            self.delivered.update((*place, earliest["topic"]))
-        yield pd.DataFrame(out, columns=DELIVERY_OUTPUT.names)
-
-    def close(self) -> None:
-        pass
+def _deliver(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Deliver the earliest copy of each message, and take back later ones delivered before it came."""
+    before = pd.DataFrame(dict(zip(DELIVERED, state.get if state.exists else [[]] * len(DELIVERED)))).assign(held=True)
+    copied = pd.concat(copies, ignore_index=True).assign(held=False)
+    both = pd.concat([before, copied], ignore_index=True) if len(before) else copied
+    earliest = both.sort_values(PLACE, kind="stable").drop_duplicates("msg_id")
+    new = earliest[~earliest["held"].astype(bool)]
+    if len(new):
+        gone = before[before["msg_id"].isin(new["msg_id"])].assign(change="retract", key=None, value=None)
+        state.update(tuple(earliest[name].tolist() for name in DELIVERED))
+        for changes in (gone, new.assign(change="deliver")):
+            if len(changes):
+                yield changes[DELIVERY_OUTPUT.names]
 
 
-def delivery_stream(records: DataFrame) -> DataFrame:
+def delivery_stream(records: DataFrame, slices: int = 1024) -> DataFrame:
     """Topic records with their ``msg_id`` as changes that deliver each message once, whatever order copies come in.
 
     The earliest copy by timestamp, partition and offset counts. If it comes after another has been delivered,
     that one is retracted. The state keeps the place of one copy for each id, so earlier records needn't be
-    read again. Records without an id are all delivered. :func:`delivered` nets the stored changes.
+    read again, and any state store can hold it. Records without an id are all delivered. :func:`delivered` nets
+    the stored changes.
+
+    Ids are dealt to ``slices`` by hash, and a micro-batch handles and stores anew each slice that it touches.
+    A topic with very many ids needs more of them; a stream keeps the number that it was started with.
     """
     named = records.where(F.col("msg_id").isNotNull()).select(
-        "msg_id", F.unix_micros("timestamp").alias("micros"), "partition", "offset", "topic", "key", "value")
-    changes = named.groupBy("msg_id").transformWithStateInPandas(
-        statefulProcessor=DeliveryProcessor(), outputStructType=DELIVERY_OUTPUT, outputMode="Append", timeMode="None")
+        F.unix_micros("timestamp").alias("micros"), "partition", "offset", "topic", "key", "value", "msg_id",
+        F.pmod(F.xxhash64("msg_id"), F.lit(slices)).alias("slice"))
+    changes = named.groupBy("slice").applyInPandasWithState(
+        _deliver, DELIVERY_OUTPUT, DELIVERED_STATE, "append", GroupStateTimeout.NoTimeout)
     unnamed = records.where(F.col("msg_id").isNull()).select(F.lit("deliver").alias("change"), *DELIVERY_OUTPUT.names[1:])
     return changes.unionByName(unnamed)
 
