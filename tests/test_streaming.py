@@ -506,3 +506,16 @@ def test_a_table_that_two_rules_share_outlives_one_of_them(spark, tmp_path):
     created = [(i, json.dumps({"before": None, "after": rule(t), "op": "c"})) for i, t in enumerate(["users", "staff"])]
     assert feed(created, rows) == [("0", "id", "0"), ("0", "name", "ann"), ("1", "id", "1"), ("1", "name", "bo")]
     assert feed([(2, json.dumps({"before": rule("users"), "after": None, "op": "d"}))], []) == [("1", "id", "1"), ("1", "name", "bo")]
+
+
+def test_delivery_works_with_the_default_state_store(spark, tmp_path):
+    from tidewater.streaming.stateful import delivered, delivery_stream
+
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    schema = "msg_id string, timestamp timestamp, partition int, offset long, topic string, key binary, value binary"
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    plain.createDataFrame([("m", at, 0, 1, "t", None, b"again"), ("m", at, 0, 0, "t", None, b"first")], schema).write.parquet(f"{tmp_path}/log")
+    (delivery_stream(plain.readStream.schema(schema).parquet(f"{tmp_path}/log")).writeStream.format("parquet").option("path", f"{tmp_path}/out")
+     .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert [(r.offset, bytes(r.value)) for r in delivered(plain.read.parquet(f"{tmp_path}/out")).collect()] == [(0, b"first")]
