@@ -45,3 +45,7 @@ def test_split_scan_never_windows_raw_rows_by_key_alone(spark, sf001):
 
 def test_small_broadcast_sides_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(routing.full_history_join(spark, sf001))
+
+
+def test_lines_get_their_words_without_a_join(spark, sf001):
+    assert "Join" not in plan(words.split_words_lateral(spark, sf001))

@@ -39,6 +39,13 @@ FROM (SELECT posexplode(CASE WHEN line <> '' AND rtrim(line) = '' THEN array()
                              ELSE split(rtrim(line), ' ', -1) END))
 """
 
+WORDS_OF_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION words_of(line STRING)
+RETURNS ARRAY<STRUCT<pos: INT, word: STRING, word_len: INT>>
+RETURN transform(CASE WHEN line <> '' AND rtrim(line) = '' THEN array() ELSE split(rtrim(line), ' ', -1) END,
+                 (word, pos) -> struct(pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) / 2 AS INT) AS word_len))
+"""
+
 
 @F.pandas_udf(T.DoubleType())
 def weighted_avg(score: pd.Series, weight: pd.Series) -> float:
@@ -54,9 +61,14 @@ def weighted_avg(score: pd.Series, weight: pd.Series) -> float:
 
 def register_functions(spark: SparkSession) -> None:
     """Register ``java_hash`` (vectorized), ``java_hash_expr`` (pure SQL), ``utf16_length``,
-    ``split_words`` and ``weighted_avg`` for SQL."""
+    ``split_words``, ``words_of`` and ``weighted_avg`` for SQL.
+
+    ``split_words`` is a table function. Spark joins its rows back to a table's by their text, so for many lines
+    select ``words_of(line)`` and use ``LATERAL VIEW inline`` on it, which gives the same words without a join.
+    """
     spark.sql(UTF16_LENGTH_SQL)
     spark.sql(JAVA_HASH_EXPR_SQL)
     spark.udf.register("java_hash", java_hash)
     spark.sql(SPLIT_WORDS_SQL)
+    spark.sql(WORDS_OF_SQL)
     spark.udf.register("weighted_avg", weighted_avg)

@@ -38,12 +38,13 @@ FROM t
 
 
 def split_words_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines joined laterally to the ``split_words`` SQL table function; token-less lines kept."""
+    """Lines joined laterally to their words, from the SQL function ``words_of``; token-less lines kept."""
     register_functions(spark)
     read_table(spark, data_dir, "word_lines").select("line_id", "line").createOrReplaceTempView(
         "text_lines")
-    return spark.sql("SELECT l.line_id, w.pos, w.word, w.word_len "
-                     "FROM text_lines l LEFT JOIN LATERAL split_words(l.line) w ON true")
+    return spark.sql("SELECT line_id, w.pos, w.word, w.word_len "
+                     "FROM (SELECT line_id, words_of(line) AS words FROM text_lines) "
+                     "LATERAL VIEW OUTER inline(words) w AS pos, word, word_len")
 
 
 SPLIT_WORDS_LATERAL_SQL = f"""
