@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidewater.operators import running
+from tidewater.operators import running, scan
 from tidewater.operators.common import valid_readings
 from tidewater.plans import cells, connectors, routing, sensor, words
 
@@ -49,3 +49,22 @@ def test_small_broadcast_sides_are_broadcast(spark, sf001):
 
 def test_lines_get_their_words_without_a_join(spark, sf001):
     assert "Join" not in plan(words.split_words_lateral(spark, sf001))
+
+
+SPLIT = {
+    "jump_alert_ttl": running.jump_alerts_with_ttl,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SPLIT))
+def test_only_busy_keys_are_cut_into_buckets(spark, monkeypatch, name):
+    """One busy sensor and many quiet ones: what is carried between buckets is a row for each bucket of the busy one."""
+    rows = spark.range(3000).selectExpr(
+        "id AS seq", "IF(id % 3 = 0, 'busy', concat('quiet', id)) AS id", "id AS ts", "CAST(id % 90 AS INT) AS vc", "timestamp_millis(id) AS arrival")
+    cut = scan.with_buckets(rows, ["id"], "seq", 500)
+    assert [r.id for r in cut.where("_bucket IS NOT NULL").select("id").distinct().collect()] == ["busy"]
+    assert cut.where("_bucket IS NOT NULL").select("_bucket").distinct().count() > 3
+    monkeypatch.setattr(scan, "TARGET_BUCKET_ROWS", 500)
+    found = SPLIT[name](rows).drop("_bucket").collect()
+    monkeypatch.setattr(scan, "TARGET_BUCKET_ROWS", 1 << 20)
+    assert found and sorted(map(str, found)) == sorted(map(str, SPLIT[name](rows).drop("_bucket").collect()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import BUCKET, Agg, auto_bucket, running
+from tidewater.operators.scan import BUCKET, Agg, auto_bucket, running, with_buckets
 
 
 def alert_runs(readings: DataFrame, key: str = "id") -> DataFrame:
@@ -21,7 +21,7 @@ def alert_runs(readings: DataFrame, key: str = "id") -> DataFrame:
     if it holds no alert, so that ``join_runs`` knows that an earlier part's run ended.
     """
     quiet = F.when(~F.col("alert"), 1)
-    numbered = running(readings, keys=[key], order=["seq"], bucket=auto_bucket(readings, "seq"),
+    numbered = running(with_buckets(readings, [key], "seq"), keys=[key], order=["seq"], bucket=None,
                        aggs=[Agg("_run", quiet, "count", include_current=False)])
     seq = F.when(F.col("alert"), F.col("seq"))
     peak = F.when(F.col("alert"), F.struct(F.col("vc").alias("vc"), (-F.col("seq")).alias("neg_seq")))
@@ -36,7 +36,7 @@ def join_runs(runs: DataFrame, key: str = "id") -> DataFrame:
 
     Output: key, start_seq, end_seq, cnt, peak_vc, peak_seq and open, true while nothing quiet followed.
     """
-    numbered = running(runs, keys=[key], order=["first_seq"], bucket=auto_bucket(runs, "first_seq"),
+    numbered = running(with_buckets(runs, [key], "first_seq"), keys=[key], order=["first_seq"], bucket=None,
                        aggs=[Agg("_episode", F.when(F.col("ended"), 1), "count", include_current=False)])
     return (numbered.groupBy(key, "_episode")
             .agg(F.min("start_seq").alias("start_seq"), F.max("end_seq").alias("end_seq"), F.sum("cnt").alias("cnt"),
@@ -54,7 +54,7 @@ def silences(signs: DataFrame, after_ms: int, key: str = "id") -> DataFrame:
     by silence. Output: key, last_seq, last_t, offline_at, back_at (null if it never came back).
     """
     here = F.struct(F.col("t").alias("t"), F.col("seq").alias("seq"))
-    before = running(signs, keys=[key], order=["t", "seq"], bucket=auto_bucket(signs, "t"),
+    before = running(with_buckets(signs, [key], "t"), keys=[key], order=["t", "seq"], bucket=None,
                      aggs=[Agg("_last", here, "max", include_current=False)]).drop(BUCKET)
     ended = before.where(F.col("t") >= F.col("_last.t") + after_ms).select(key, "_last", F.col("t").alias("back_at"))
     lasting = signs.groupBy(key).agg(F.max(here).alias("_last")).withColumn("back_at", F.lit(None).cast("long"))
@@ -71,7 +71,7 @@ def strongest_rises(readings: DataFrame, key: str = "id") -> DataFrame:
     """
     times = readings.groupBy(key, "ts").agg(F.min("vc").alias("_low"), F.max("vc").alias("_high"))
     low = F.struct(F.col("_low").alias("vc"), F.col("ts").alias("ts"))
-    with_low = running(times, keys=[key], order=["ts"], bucket=auto_bucket(readings, "ts"),
+    with_low = running(with_buckets(times, [key], "ts"), keys=[key], order=["ts"], bucket=None,
                        aggs=[Agg("_from", low, "min", include_current=False)])
     rise = F.col("_high").cast("long") - F.col("_from.vc")
     best = F.struct(rise.alias("rise"), (-F.col("ts")).alias("high_ts"), (-F.col("_from.ts")).alias("low_ts"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.common import floor_to
-from tidewater.operators.scan import Agg, auto_bucket, running
+from tidewater.operators.scan import Agg, running, with_buckets
 
 
 def tumbling_start(ts: Column, size: int) -> Column:
@@ -77,10 +77,9 @@ def with_session(df: DataFrame, key: str, ts: str, gap: Column | int, tiebreak:
     bucketed scan on ``ts`` so a long-lived busy key is still split across tasks.
     """
     gap_col = F.lit(gap) if isinstance(gap, int) else gap
-    rows = df.withColumn("_end", F.col(ts) + gap_col)
-    bucket = auto_bucket(rows, ts, target_rows)
+    rows = with_buckets(df.withColumn("_end", F.col(ts) + gap_col), [key], ts, target_rows)
     order = [F.col(ts), F.col(tiebreak)]
-    reach = running(rows, keys=[key], order=order, bucket=bucket,
+    reach = running(rows, keys=[key], order=order, bucket=None,
                     aggs=[Agg("_reach", F.col("_end"), "max", include_current=False)])
     marked = reach.withColumn(
         "_start", F.when(F.col("_reach").isNull() | (F.col(ts) > F.col("_reach")), F.col(ts)))
@@ -111,8 +110,8 @@ def session_peaks(df: DataFrame, key: str, ts: str, gap: int, size: int, slide:
 def keyed_row_number(df: DataFrame, key: Sequence[str], seq: str = "seq",
                      target_rows: int | None = None, name: str = "rn", bucket=None) -> DataFrame:
     """1-based position of each row among its key's rows in ``seq`` order (bucketed scan)."""
-    bucket = bucket if bucket is not None else auto_bucket(df, seq, target_rows)
-    return running(df, keys=key, order=[seq], bucket=bucket,
+    rows = df if bucket is not None else with_buckets(df, key, seq, target_rows)
+    return running(rows, keys=key, order=[seq], bucket=bucket,
                    aggs=[Agg(name, F.lit(1), "count")]).drop("_bucket")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.eventtime import MAX_BEFORE, with_max_before
 from tidewater.operators.joins import asof_threshold_join
-from tidewater.operators.scan import BUCKET, Agg, auto_bucket, running
+from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
 from tidewater.session import read_table
 
 ERROR_CODE = -1
@@ -79,7 +79,7 @@ def gateway_silence(spark: SparkSession, data_dir: str, silent_after: str = "1 h
     """
     rows = read_table(spark, data_dir, "readings").select("seq", "gateway", F.unix_micros("arrival").alias("t"))
     last = F.struct(F.col("seq").alias("k"), F.col("t").alias("v"))
-    prev = running(rows, keys=["gateway"], order=["seq"], bucket=auto_bucket(rows, "seq"),
+    prev = running(with_buckets(rows, ["gateway"], "seq"), keys=["gateway"], order=["seq"], bucket=None,
                    aggs=[Agg("_prev", last, "max", include_current=False)]).drop(BUCKET)
     per = prev.groupBy("gateway").agg(
         F.max(F.col("t") - F.col("_prev.v")).alias("max_gap_us"), F.max("t").alias("last_us"))
