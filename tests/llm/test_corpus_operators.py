@@ -356,3 +356,15 @@ def test_early_shards_of_the_pipeline_follow_the_early_weights(spark, tmp_path):
     sharded = stages["sharding"](spark, spark.read.parquet(str(tmp_path / "mixed")), "")
     part = {r.shard: r.part for r in sharded.groupBy("shard").agg(F.avg((F.col("source") == "a").cast("int")).alias("part")).collect()}
     assert len(part) == 40 and sum(part[i] for i in range(10)) / 10 > 0.45 and sum(part[i] for i in range(30, 40)) / 10 < 0.25
+
+
+def test_places_number_all_readings_in_training_order(spark):
+    from tidewater.llm import mixing
+
+    docs = spark.range(60).selectExpr("id AS doc_id", "IF(id % 5 = 0, 'a', 'b') AS source", "repeat('w ', CAST(1 + id % 7 AS INT)) AS text")
+    placed = mixing.training_positions(docs, mixing.ranked_schedule(docs)).select("doc_id", "mix")
+    found = mixing.reading_places(placed, "doc_id").collect()
+    assert len(found) == 60 and all(len(r.places) == len(r.mix.positions) for r in found)
+    readings = sorted((q, r.doc_id) for r in found for q in r.mix.positions)
+    numbered = sorted((place, r.doc_id) for r in found for place in r.places)
+    assert numbered == [(i, doc_id) for i, (_, doc_id) in enumerate(readings, 1)]

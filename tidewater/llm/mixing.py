@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.scan import Agg, running
 from tidewater.session import read_table
 
 #: Most often that a document is repeated.
@@ -107,6 +108,23 @@ def mixed_order(docs: DataFrame, schedule: DataFrame, **options) -> DataFrame:
     return read.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
+def reading_places(placed: DataFrame, row: str) -> DataFrame:
+    """``placed``, from ``training_positions``, with ``places``: the numbers, from 1, of the document's readings in training order.
+
+    ``row`` is a column that tells the rows apart. All readings are sorted by position in ranges, each by
+    one task, and a range goes on from the number of readings before it. Documents that aren't read have no places.
+    """
+    ranges = max(MIN_BUCKETS, placed.count() >> 18)
+    read = placed.select(row, F.explode_outer("mix.positions").alias("position"), F.struct(
+        *[F.col(f"`{c}`") for c in placed.columns]).alias("_placed"))
+    # Documents without a reading come first, spread over ranges of their own.
+    part = F.coalesce(F.floor(F.col("position") * ranges), -1 - F.pmod(F.xxhash64(row), F.lit(ranges)))
+    numbered = running(read, keys=[], order=["position", row], bucket=part, aggs=[Agg("place", F.col("position"), "count")])
+    return numbered.groupBy(row).agg(
+        F.first("_placed").alias("_placed"),
+        F.array_sort(F.collect_list(F.when(F.col("position").isNotNull(), F.col("place")))).alias("places")).select("_placed.*", "places")
+
+
 def ranked_schedule(docs: DataFrame, source: str = "source") -> DataFrame:
     """Average weights 1, 2, 3, repeating, for the sources in code point order, null last.
 
@@ -122,8 +140,9 @@ def ranked_schedule(docs: DataFrame, source: str = "source") -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a curriculum over all sources takes, and at which times of training."""
+    """How many words of every document a curriculum over all sources takes, and at which places of the training order."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    found = training_positions(docs, ranked_schedule(docs))
-    return found.select("doc_id", "mix.size", "mix.source_size", "mix.target",
-                        (F.size("mix.positions") * F.col("mix.size")).cast("long").alias("taken"), "mix.positions")
+    placed = training_positions(docs.withColumn("row", F.monotonically_increasing_id()), ranked_schedule(docs))
+    return reading_places(placed.select("row", "doc_id", "mix"), "row").select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        (F.size("places") * F.col("mix.size")).cast("long").alias("taken"), "mix.positions", "places")
