@@ -53,6 +53,7 @@ def test_lines_get_their_words_without_a_join(spark, sf001):
 
 SPLIT = {
     "jump_alert_ttl": running.jump_alerts_with_ttl,
+    "running_topk": running.running_topk,
 }
 
 
