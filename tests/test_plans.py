@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidewater.operators import running, scan
+from tidewater.operators import running, scan, windows
 from tidewater.operators.common import valid_readings
 from tidewater.plans import cells, connectors, routing, sensor, words
 
@@ -54,6 +55,7 @@ def test_lines_get_their_words_without_a_join(spark, sf001):
 SPLIT = {
     "jump_alert_ttl": running.jump_alerts_with_ttl,
     "running_topk": running.running_topk,
+    "dynamic_session_window": lambda rows: windows.sessions(rows, "id", "ts", F.col("vc").cast("long"), {"cnt": F.count("*")}),
 }
 
 
