@@ -56,6 +56,7 @@ SPLIT = {
     "jump_alert_ttl": running.jump_alerts_with_ttl,
     "running_topk": running.running_topk,
     "dynamic_session_window": lambda rows: windows.sessions(rows, "id", "ts", F.col("vc").cast("long"), {"cnt": F.count("*")}),
+    "running_extreme": running.running_extremes,
 }
 
 
