@@ -58,6 +58,7 @@ SPLIT = {
     "dynamic_session_window": lambda rows: windows.sessions(rows, "id", "ts", F.col("vc").cast("long"), {"cnt": F.count("*")}),
     "running_extreme": running.running_extremes,
     "running_avg": running.running_sum_avg,
+    "jump_alert": running.jump_alerts,
 }
 
 
