@@ -1,7 +1,9 @@
 """Corpus operators against brute-force versions on small rows. All texts are made up for the tests."""
 
+import pathlib
 import random
 import re
+import urllib.parse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidewater.llm import (components, decontamination, languages, lines, mixing, neighbours, secrets, sharding, simhash,
                            token_counts, url_filters)
+from tidewater.session import checkpoint_root
 
 RNG = random.Random(7)
 VOCABULARY = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "ion", "ou", "er")]
@@ -241,6 +244,17 @@ def test_lines_that_only_begin_alike_all_stay(spark):
     assert [r.kept for r in lines.kept_lines(documents(spark, texts)).collect()] == [[0]] * 4
 
 
+def test_comparing_lines_stores_no_more_than_their_texts(spark):
+    """The lines are random letters made up for this test, so each has as many different shingles as characters."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for _ in range(100)]
+    docs = documents(spark, ["\n".join(texts), "\n".join(f"{text[:1500]}-{text[1500:]}" for text in texts)])
+    folder = pathlib.Path(urllib.parse.urlparse(checkpoint_root(spark)).path)
+    before = {path for path in folder.rglob("part-*")}
+    assert {r.doc_id: r.kept for r in lines.kept_lines(docs).collect()} == {0: list(range(100)), 1: []}
+    assert sum(path.stat().st_size for path in folder.rglob("part-*") if path not in before) < 2 * 200 * 3000
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 16))
