@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.readings import readings
 from tidewater.functions.aggregates import quantiles, register_table_aggregate, value_counts
+from tidewater.operators import scan
 from tidewater.operators.folds import deadband, fold_rows
 
 
@@ -46,6 +47,19 @@ def test_a_fold_with_merge_needs_no_repetition(spark):
     assert fold_rows(readings(spark, rows).where("false"), step, 0, "seq long, total long").count() == 0
 
 
+def test_only_busy_keys_are_folded_in_buckets(spark, monkeypatch):
+    """A key's first state is merged with the end of every earlier bucket, so the sum of ones counts its buckets."""
+    rows = spark.range(3000).selectExpr("id AS seq", "IF(id % 3 = 0, 'busy', concat('quiet', id % 7)) AS id")
+    monkeypatch.setattr(scan, "TARGET_BUCKET_ROWS", 500)
+
+    def step(buckets, part):
+        return 1, pa.table({"id": part["id"], "earlier": pa.array([buckets] * len(part), pa.int64())}).slice(0, 1)
+
+    got = fold_rows(rows, step, 0, "id string, earlier long", merge=lambda a, b: a + b).groupBy("id").agg(F.max("earlier").alias("most"))
+    most = {r.id: r.most for r in got.collect()}
+    assert most.pop("busy") > 3 and set(most.values()) == {0} and len(most) == 7
+
+
 def test_table_aggregate_is_called_from_sql(spark):
     register_table_aggregate(spark, "quartiles", quantiles(25, 50, 75), "id string", "pct int, vc int")
     rows = readings(spark, [("a", 1, 4), ("a", 2, 2), ("a", 3, 1), ("a", 4, 3), ("b", 5, 9), ("c", 6, None), ("d", 7, 1), ("d", 8, 1), ("d", 9, 7)])

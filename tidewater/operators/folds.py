@@ -1,8 +1,8 @@
 """Folds written by users, over each key's rows in order, that stay parallel when one key is busy.
 
-A fold takes a state and the next rows of a key and gives the new state and the rows to put out. The rows of a key
-are cut into buckets by ranges of the order column, and all buckets are folded at once, each from the start
-state. What a bucket really starts from is the state that the one before it ends with:
+A fold takes a state and the next rows of a key and gives the new state and the rows to put out. The rows of a busy
+key are cut into buckets by ranges of the order column, and all buckets are folded at once, each from the start
+state. Any other key is one bucket, so the stored states grow with the keys and not with keys times ranges. What a bucket really starts from is the state that the one before it ends with:
 
 * a fold whose states can be merged gets it by merging the ends of all earlier buckets;
 * any other fold is run again for the buckets whose start turns out different, until none is left. Folds that
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import auto_bucket
+from tidewater.operators.scan import BUCKET, cut_busy_keys
 from tidewater.session import checkpoint_root
 
 #: Takes the state and the next rows of one key; gives the new state and the rows to put out. However the rows
@@ -51,9 +51,12 @@ def fold_rows(rows: DataFrame, step: Step, start: Any, schema: str, *, key: str
     unique within a key. An empty input gives no rows.
     """
     checkpoint_root(rows.sparkSession)
-    cut = bucket if bucket is not None else auto_bucket(rows, order)
-    kept = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), cut.alias("_bucket"), *rows.columns)
-    kept = kept.repartition("_key", "_bucket").checkpoint()
+    named, tasks = rows.where(F.col(key).isNotNull()), 0
+    if bucket is None:
+        named, tasks = cut_busy_keys(named, [key], order)
+        bucket = F.coalesce(BUCKET, F.lit(0))
+    kept = named.select(F.col(key).alias("_key"), bucket.alias("_bucket"), *rows.columns)
+    kept = kept.repartition(*([tasks] if tasks else []), "_key", "_bucket").checkpoint()
     kind = kept.schema["_key"].dataType.simpleString()
     first, place = json.dumps(start), ["_key", "_bucket"]
 
