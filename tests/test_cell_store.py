@@ -73,3 +73,13 @@ def test_only_touched_slices_are_written_and_only_slices_in_range_read(spark, tm
     assert {r.row_key: r.value for r in scanned.collect()} == {"105": "new", **{str(k): "v" for k in range(106, 116)}}
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "slice" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_cells_are_sorted_once_for_all_markers(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path / "cells"))
+    store.put(spark.createDataFrame([("t", "10", "f", "q", "x", 1)], CELLS), 1)
+    assert plan_of(store.versions()).split("== Initial Plan ==")[-1].count(" Sort [") == 1

@@ -131,7 +131,8 @@ def _all(conditions: list[Column]) -> Column:
 
 
 def _seen(rows: DataFrame) -> DataFrame:
-    """The stored puts that no later marker hides. All windows share one shuffle by row key."""
+    """The stored puts that no later marker hides. All windows share one shuffle by row key and one sort."""
     hidden = [F.max(F.when(F.col("scope") == scope, F.col("batch"))).over(Window.partitionBy(*names)) for scope, names in COVERS.items()]
-    return (rows.where("row_key IS NOT NULL").repartition("table_name", "row_key").withColumn("hidden", F.greatest(*hidden))
+    return (rows.where("row_key IS NOT NULL").repartition("table_name", "row_key")
+            .sortWithinPartitions(*COVERS["version"]).withColumn("hidden", F.greatest(*hidden))
             .where("scope IS NULL AND (hidden IS NULL OR batch > hidden)").drop("hidden"))
