@@ -483,6 +483,27 @@ def test_an_earlier_copy_replaces_a_delivered_one_across_restarts(spark, tmp_pat
         (0, 1, "b", b"b0"), (0, 6, None, None), (1, 2, "a", b"first"), (1, 3, None, None)]
 
 
+def test_messages_are_delivered_once_without_a_state_store(spark, tmp_path):
+    from tidewater.streaming.stateful import delivered, delivery_writer
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, msg_id string"
+    at = [dt.datetime(2026, 3, 2, 0, 0, second, tzinfo=dt.timezone.utc) for second in range(9)]
+    batches = [[("t", 0, 5, at[5], b"k", b"late", "a"), ("t", 0, 6, at[6], None, None, None), ("t", 1, 1, at[1], None, b"b", "b")],
+               [("t", 1, 2, at[2], b"k", b"first", "a"), ("t", 0, 7, at[7], b"k", b"later", "a"), ("t", 0, 8, None, b"k", b"untimed", "a")],
+               [("t", 2, 0, at[2], b"k", b"tie", "a"), ("t", 0, 1, at[1], None, b"b0", "b")]]
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "absent")
+    for rows in batches:
+        session.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        (session.readStream.schema(schema).parquet(f"{tmp_path}/log").writeStream.foreachBatch(delivery_writer(f"{tmp_path}/out"))
+         .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    last = session.createDataFrame(batches[2], schema)
+    delivery_writer(f"{tmp_path}/out")(last, 2)
+    changes = session.read.parquet(f"{tmp_path}/out").drop("batch_id")
+    assert changes.where("change = 'retract'").count() == 2
+    assert sorted((r.partition, r.offset, r.msg_id, r.value) for r in delivered(changes).collect()) == [
+        (0, 1, "b", b"b0"), (0, 6, None, None), (1, 2, "a", b"first")]
+
+
 def test_a_table_that_two_rules_share_outlives_one_of_them(spark, tmp_path):
     import json
     import uuid

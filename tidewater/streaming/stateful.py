@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.streaming.sinks import batch_folder, read_or_empty
+
 JUMP_OUTPUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
                             T.StructField("vc", T.IntegerType()), T.StructField("prev_vc", T.IntegerType())])
 TIMER_OUTPUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("deadline", T.LongType())])
@@ -225,6 +227,36 @@ def delivery_stream(records: DataFrame, slices: int = 1024) -> DataFrame:
     return changes.unionByName(unnamed)
 
 
+STORED_CHANGES = T.StructType([*DELIVERY_OUTPUT, T.StructField("micros", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
+def delivery_writer(root: str):
+    """``foreachBatch`` function that stores the changes of :func:`delivery_stream` under ``root/batch_id=<n>``.
+
+    It needs no state store: what was delivered before is read from the folders of earlier batches, so a
+    replayed batch stores the same changes again. Batches take records with their ``msg_id``.
+    """
+    place = F.struct(*[part for name in PLACE for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+
+    def earliest(copies: DataFrame, name: str) -> DataFrame:
+        copy = F.struct(place.alias("place"), "topic", "partition", "offset", "micros", "key", "value")
+        return copies.where("msg_id IS NOT NULL").groupBy("msg_id").agg(F.min_by(copy, place).alias(name))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = batch.withColumn("micros", F.unix_micros("timestamp"))
+        before = read_or_empty(batch.sparkSession, root, STORED_CHANGES).where((F.col("batch_id") < batch_id) & (F.col("change") == "deliver"))
+        held = earliest(before.withColumns({"key": F.lit(None).cast("binary"), "value": F.lit(None).cast("binary")}), "held")
+        new = earliest(records, "new").join(held, "msg_id", "left").where("held IS NULL OR new.place < held.place")
+        changes = [new.where(f"{copy} IS NOT NULL").select(F.lit(change).alias("change"), "msg_id", f"{copy}.*").drop("place")
+                   for change, copy in (("deliver", "new"), ("retract", "held"))]
+        unnamed = records.where("msg_id IS NULL").withColumn("change", F.lit("deliver"))
+        columns = [*DELIVERY_OUTPUT.names, "micros"]
+        stored = changes[0].select(*columns).unionByName(changes[1].select(*columns)).unionByName(unnamed.select(*columns))
+        stored.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+    return write
+
+
 def delivered(changes: DataFrame) -> DataFrame:
     """The records that stay delivered after all changes: topic, partition, offset, msg_id, key, value."""
     named = F.struct("msg_id", "key", "value")
