@@ -83,3 +83,14 @@ def test_stored_cells_are_sorted_once_for_all_markers(spark, tmp_path):
     store = CellStore(spark, str(tmp_path / "cells"))
     store.put(spark.createDataFrame([("t", "10", "f", "q", "x", 1)], CELLS), 1)
     assert plan_of(store.versions()).split("== Initial Plan ==")[-1].count(" Sort [") == 1
+
+
+def test_compaction_sends_no_rows_by_slice(spark, tmp_path):
+    """A slice may hold much of a table, so its rows must not meet in one task."""
+    store, written = CellStore(spark, str(tmp_path / "cells")), []
+    store.put(spark.createDataFrame([("t", "10", "f", "q", "x", 1), ("t", "20", "f", "q", "y", 1)], CELLS), 1)
+    store.delete(spark.createDataFrame([("t", "10", "f", "q", "column")], REQUESTS), 2)
+    store._write = written.append
+    store.compact()
+    assert "Join" not in plan_of(written[0])
+    assert [r.row_key for r in written[0].collect()] == [None]

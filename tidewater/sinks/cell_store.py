@@ -53,12 +53,9 @@ class CellStore:
     def _apply(self, new: DataFrame, batch: int) -> None:
         """Add the rows of a batch to their slices, in place of rows that an earlier run of it left."""
         new = new.withColumn("slice", self._slice("row_key")).withColumn("batch", F.lit(batch).cast("long"))
-        touched: dict[str, list[str]] = {}
-        for row in new.select("table_name", "slice").distinct().collect():
-            touched.setdefault(row.table_name, []).append(row.slice)
+        touched = _slices_of(new)
         if touched:
-            named = [(F.col("table_name") == table) & F.col("slice").isin(slices) for table, slices in touched.items()]
-            kept = self._rows().where(F.col("batch") != batch).where(_any(named))
+            kept = self._rows().where(F.col("batch") != batch).where(_any(touched))
             self._write(kept.unionByName(new.select(*COLUMNS)))
 
     def put(self, puts: DataFrame, batch: int) -> None:
@@ -114,9 +111,22 @@ class CellStore:
         Such a slice keeps an empty row, because one without any row would not be written and so keep its old ones.
         """
         rows = self._rows()
-        marked = rows.where("scope IS NOT NULL").select("table_name", "slice").distinct()
-        empty = marked.select("table_name", "slice", *[F.lit(None).alias(c) for c in COLUMNS[:-2]])
-        self._write(_seen(rows.join(marked, ["table_name", "slice"], "left_semi")).select(*COLUMNS).unionByName(empty))
+        markers = rows.where("scope IS NOT NULL")
+        marked = _slices_of(markers)
+        if marked:
+            empty = markers.select("table_name", "slice").distinct().select("table_name", "slice", *[F.lit(None).alias(c) for c in COLUMNS[:-2]])
+            self._write(_seen(rows.where(_any(marked))).select(*COLUMNS).unionByName(empty))
+
+
+def _slices_of(rows: DataFrame) -> list[Column]:
+    """One condition per table for the slices that ``rows`` lie in.
+
+    The scan reads only these slices, and no row is sent to a task by its slice, which may be large.
+    """
+    slices: dict[str, list[str]] = {}
+    for row in rows.select("table_name", "slice").distinct().collect():
+        slices.setdefault(row.table_name, []).append(row.slice)
+    return [(F.col("table_name") == table) & F.col("slice").isin(names) for table, names in slices.items()]
 
 
 def _any(conditions: list[Column]) -> Column:
